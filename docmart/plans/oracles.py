@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> DuckDB SQL over the collections registered as views under their names."""
+    if not SQL_DIR.is_dir():
+        return {}
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
