@@ -104,12 +104,12 @@ def mart_benefits(enriched: DataFrame, entries: DataFrame, attributes: DataFrame
     benefits = (named.where(F.col("tipo_nombre") == F.lit(params.request_type))
                 .select("solicitud_id", F.col("detalle").alias("pedido")).distinct())
     outcomes = (named.where(F.col("tipo_nombre").startswith(params.outcome_prefix))
-                .groupBy("solicitud_id", F.col("tipo_nombre").alias("tipo_resultado"))
+                .groupBy(F.col("solicitud_id").alias("_o_solicitud"), F.col("tipo_nombre").alias("tipo_resultado"))
                 .agg(F.max("detalle").alias("resultado")))
     wanted = F.concat(F.lit(params.outcome_prefix), F.coalesce(F.col("pedido"), F.lit(params.missing_benefit)))
     b = benefits.withColumn("_wanted", wanted)
-    paired = b.join(outcomes, (b["solicitud_id"] == outcomes["solicitud_id"])
-                    & (b["_wanted"] == outcomes["tipo_resultado"]), "left").drop(outcomes["solicitud_id"])
+    paired = b.join(outcomes, (F.col("solicitud_id") == F.col("_o_solicitud"))
+                    & (F.col("_wanted") == F.col("tipo_resultado")), "left")
     rank = F.struct(F.col("avance_fecha"), F.col("avance_id"), F.col("pos"))
     record = named.where(F.col("tipo_nombre").isin(params.record_date, params.exit_date, params.record_number)) \
         .groupBy("solicitud_id").agg(

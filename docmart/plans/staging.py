@@ -17,7 +17,6 @@ from docmart.functions.dates import parse_time_of_day, parse_timestamp
 from docmart.functions.ids import count_elements, join_id_list, normalize_id
 from docmart.specs import STAGED_COLUMNS
 
-AUDIT = (F.col("updatedAt").alias("mongo_updated_at"), F.col("createdAt").alias("mongo_created_at"))
 
 
 def flatten_requests(raw: DataFrame) -> DataFrame:
