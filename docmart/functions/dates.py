@@ -19,7 +19,8 @@ ISO_DATETIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)"
     r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 )
-TIME_OF_DAY = r"^([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?$"
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+TIME_OF_DAY = r"^[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$"
 
 
 def parse_timestamp(c) -> Column:
@@ -29,39 +30,29 @@ def parse_timestamp(c) -> Column:
     instant, shifted to UTC when it carries ``Z`` or an offset and taken as
     UTC otherwise. Sentinels (``NaT``, ``NaN``, empty), impossible dates and
     other layouts give NULL.
+
+    A zoned value is cast to an instant and re-based on the epoch as a
+    zone-free timestamp, so the result never depends on the session zone.
     """
     c = as_col(c)
-    local = F.regexp_extract(c, ISO_DATETIME, 1)
-    zone = F.regexp_extract(c, ISO_DATETIME, 4)
-    offset_minutes = (
-        F.when(zone.isin("", "Z"), F.lit(0))
-        .otherwise(
-            F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-            * (F.substring(zone, 2, 2).try_cast("int") * 60
-               + F.substring(F.regexp_replace(zone, ":", ""), 4, 2).try_cast("int"))
-        )
-    )
-    iso = F.timestamp_add("MINUTE", -offset_minutes, F.translate(local, "T", " ").try_cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    zoned = F.timestamp_add("MICROSECOND", F.unix_micros(c.try_cast("timestamp")), epoch)
     return (
         F.when(c.rlike(DATE_ONLY), F.try_to_date(c, "yyyy-MM-dd").cast("timestamp_ntz"))
         .when(c.rlike(COMPACT_DATE), F.try_to_date(c, "yyyyMMdd").cast("timestamp_ntz"))
-        .when(c.rlike(ISO_DATETIME), iso)
+        .when(c.rlike(ISO_DATETIME), F.when(c.rlike(ZONE_SUFFIX), zoned).otherwise(c.try_cast("timestamp_ntz")))
     )
 
 
 def parse_time_of_day(c) -> Column:
     """Trimmed ``H:M:S`` or ``H:M`` text to ``HH:mm:ss``; out-of-range or other text is NULL."""
     t = F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
-    h = F.regexp_extract(t, TIME_OF_DAY, 1).try_cast("int")
-    m = F.regexp_extract(t, TIME_OF_DAY, 2).try_cast("int")
-    s_text = F.regexp_extract(t, TIME_OF_DAY, 4)
-    s = F.when(s_text == "", F.lit(0)).otherwise(s_text.try_cast("int"))
+    parts = F.split(t, ":")
+    h = F.get(parts, 0).try_cast("int")
+    m = F.get(parts, 1).try_cast("int")
+    s = F.when(F.size(parts) == 3, F.get(parts, 2).try_cast("int")).otherwise(F.lit(0))
     ok = t.rlike(TIME_OF_DAY) & h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
-
-    def pad(x: Column) -> Column:
-        return F.lpad(x.cast("string"), 2, "0")
-
-    return F.when(ok, F.concat_ws(":", pad(h), pad(m), pad(s)))
+    return F.when(ok, F.format_string("%02d:%02d:%02d", h, m, s))
 
 
 def date_from_prefix(c) -> Column:

@@ -16,7 +16,7 @@ def as_col(c) -> Column:
 def normalize_id(c) -> Column:
     """An id as plain text: ``{"$oid": "X"}`` becomes ``X``; other text and NULL pass through."""
     c = as_col(c)
-    return F.when(c.rlike(WRAPPED_ID), F.regexp_extract(c, WRAPPED_ID, 1)).otherwise(c)
+    return F.when(c.startswith("{") & c.rlike(WRAPPED_ID), F.regexp_extract(c, WRAPPED_ID, 1)).otherwise(c)
 
 
 def join_id_list(c) -> Column:

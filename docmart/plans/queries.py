@@ -62,9 +62,10 @@ def stage_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_all_collections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the five fact collections and report rows staged per collection."""
     wh = _wh(spark, source_dir)
-    parts = [wh.staged(c).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(c).alias("coleccion"), "filas")
-             for c in FACT_COLLECTIONS]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    for c in FACT_COLLECTIONS:
+        wh.staged(c)
+    rows = [(c, wh.rows_staged[c]) for c in FACT_COLLECTIONS]
+    return spark.createDataFrame(rows, "coleccion string, filas bigint")
 
 
 def scan_documents(spark: SparkSession, source_dir: str) -> DataFrame:

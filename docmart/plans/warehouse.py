@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.functions.ids import normalize_id
@@ -61,6 +61,7 @@ class Warehouse:
         self.interventions_params = interventions
         self.benefits_params = benefits
         self._memo: dict[str, DataFrame] = {}
+        self.rows_staged: dict[str, int] = {}
         self.rows_submitted: dict[str, int] = {}
 
     # -- inputs ---------------------------------------------------------------
@@ -98,10 +99,14 @@ class Warehouse:
     def staged(self, collection: str) -> DataFrame:
         """Every copy of a collection flattened and written as its new stage (Snappy, bounded file size)."""
         def build():
-            flat = FLATTEN[collection](self.raw(collection))
-            return self.store.publish(f"stage/{collection}", flat,
-                                      max_records_per_file=self.load_params.max_records_per_file,
-                                      compression=self.load_params.compression)
+            # The staged row count is observed while writing, with no extra job.
+            seen = Observation(f"stage_{collection}")
+            flat = FLATTEN[collection](self.raw(collection)).observe(seen, F.count(F.lit(1)).alias("rows"))
+            staged = self.store.publish(f"stage/{collection}", flat,
+                                        max_records_per_file=self.load_params.max_records_per_file,
+                                        compression=self.load_params.compression)
+            self.rows_staged[collection] = int(seen.get["rows"])
+            return staged
         return self._once(f"stage/{collection}", build)
 
     def current(self, collection: str) -> DataFrame:
@@ -115,7 +120,7 @@ class Warehouse:
             else:
                 merged = latest_copy(copies, spec.key, spec.order_col, spec.columns)
             table = self.store.publish(spec.table, merged)
-            self.rows_submitted[spec.table] = copies.count()
+            self.rows_submitted[spec.table] = self.rows_staged[collection]
             log.info("%s: %d staged rows submitted", spec.table, self.rows_submitted[spec.table])
             return table
         return self._once(spec.table, build)
