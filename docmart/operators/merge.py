@@ -267,5 +267,5 @@ def change_log(copies: DataFrame, key: str, order: str, version: str) -> DataFra
     accion = (F.when(is_first, F.lit("insert"))
               .when(F.col("_first_v").isNotNull() & v.isNotNull() & (v != F.col("_prev")), F.lit("update"))
               .otherwise(F.lit("keep")))
-    return j.select(key, order, accion.alias("accion"), before.cast("timestamp_ntz").alias("version_anterior"),
+    return j.select(key, order, accion.alias("accion"), before.alias("version_anterior"),
                     v.alias("version_nueva"))
