@@ -28,8 +28,9 @@ def choose_request(pairs: DataFrame) -> DataFrame:
     any other.
     """
     rank = F.struct((F.col("pieces") >= 2).alias("multi"), F.col("request_id"))
+    # Pairs are distinct, so a plain count is the number of distinct requests.
     return pairs.groupBy("person_id").agg(F.max_by("request_id", rank).alias("request_id"),
-                                          F.countDistinct("request_id").alias("requests"))
+                                          F.count(F.lit(1)).alias("requests"))
 
 
 def link_to_requests(people: DataFrame, requests: DataFrame, list_col: str, person_key: str = "_id",

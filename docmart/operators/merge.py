@@ -243,7 +243,7 @@ def upsert_documents(stored: DataFrame, incoming: DataFrame, key: str, order: st
     return joined.select(*out)
 
 
-def change_log(copies: DataFrame, key: str, order: str, version: str) -> DataFrame:
+def change_log(copies: DataFrame, key: str, order: str, version: str, bucket: str = "hour") -> DataFrame:
     """What the ``changed`` guard did with each distinct copy: insert, update or keep.
 
     One row per distinct (key, order) with ``accion``, ``version_anterior``
@@ -252,20 +252,26 @@ def change_log(copies: DataFrame, key: str, order: str, version: str) -> DataFra
 
     The stored version before a copy is the last non-NULL version among the
     earlier copies, unless the first copy had none (the row is then frozen).
+    That running value is computed in two levels so that no window holds all
+    copies of a key: within each (key, ``bucket`` of ``order``) window, and
+    across a key's per-bucket summaries (one row per bucket).
     """
     from pyspark.sql import Window
 
-    distinct = copies.select(key, order, version).dropDuplicates([key, order])
     v = F.col(version)
-    firsts = distinct.groupBy(key).agg(F.min(order).alias("_first_ts"),
-                                       F.min_by(v, F.col(order)).alias("_first_v"))
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    prior = distinct.withColumn("_prev", F.last(v, ignorenulls=True).over(w))
-    j = prior.join(firsts, key)
+    distinct = (copies.select(key, order, version).dropDuplicates([key, order])
+                .withColumn("_bucket", F.date_trunc(bucket, F.col(order))))
+    firsts = distinct.groupBy(key).agg(F.min(order).alias("_first_ts"), F.min_by(v, F.col(order)).alias("_first_v"))
+    inside = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = distinct.withColumn("_prev_in", F.last(v, ignorenulls=True).over(inside))
+    per_bucket = distinct.groupBy(key, "_bucket").agg(F.max_by(v, F.when(v.isNotNull(), F.col(order))).alias("_last"))
+    across = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.withColumn("_prev_out", F.last("_last", ignorenulls=True).over(across)).drop("_last")
+    j = within.join(carried, [key, "_bucket"]).join(firsts, key)
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_out"))
     is_first = F.col(order) == F.col("_first_ts")
-    before = F.when(is_first, F.lit(None)).when(F.col("_first_v").isNull(), F.lit(None)).otherwise(F.col("_prev"))
+    before = F.when(is_first | F.col("_first_v").isNull(), F.lit(None)).otherwise(prev)
     accion = (F.when(is_first, F.lit("insert"))
-              .when(F.col("_first_v").isNotNull() & v.isNotNull() & (v != F.col("_prev")), F.lit("update"))
+              .when(F.col("_first_v").isNotNull() & v.isNotNull() & (v != prev), F.lit("update"))
               .otherwise(F.lit("keep")))
-    return j.select(key, order, accion.alias("accion"), before.alias("version_anterior"),
-                    v.alias("version_nueva"))
+    return j.select(key, order, accion.alias("accion"), before.alias("version_anterior"), v.alias("version_nueva"))

@@ -16,9 +16,10 @@ def affected_by_band_gender_area(people: DataFrame, enriched: DataFrame) -> Data
     """Distinct linked affected persons per parent area, gender and age band (NULL is a group)."""
     linked = people.where((F.col("tabla") == "afectada") & F.col("solicitud_id").isNotNull())
     areas = enriched.select(F.col("_id").alias("solicitud_id"), "parent_area")
+    # A person has one linked row (one request), so counting rows counts distinct persons.
     return (linked.join(areas, "solicitud_id", "left")
             .groupBy("parent_area", "genero", "rango_etario")
-            .agg(F.countDistinct("_id").alias("personas")))
+            .agg(F.count(F.lit(1)).alias("personas")))
 
 
 def responsible_group_load(requests: DataFrame, responsible: DataFrame, lk: Lookups) -> DataFrame:
