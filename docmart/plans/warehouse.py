@@ -2,6 +2,8 @@
 
 ``Warehouse(spark, source_dir)`` reads the collection exports under
 ``source_dir`` and writes every table it builds to a :class:`TableStore`.
+Given a store that already holds loaded tables (last night's), the loads
+merge the new copies into them; a fresh store starts from empty tables.
 Steps depend on each other only through published tables, so each step's
 plan starts from Parquet and a failed step leaves earlier tables in place.
 """
@@ -18,7 +20,7 @@ from docmart.functions.ids import normalize_id
 from docmart.operators.attributes import explode_attributes
 from docmart.operators.hierarchy import ancestry, hierarchy_order
 from docmart.operators.lookup import SizeBound
-from docmart.operators.merge import fold_copies, latest_copy
+from docmart.operators.merge import fold_copies, latest_copy, upsert_by_key, upsert_if_changed
 from docmart.plans import enrichment, marts
 from docmart.plans.enrichment import Lookups
 from docmart.plans.staging import FLATTEN
@@ -115,8 +117,13 @@ class Warehouse:
 
         def build():
             copies = self.staged(collection)
-            if spec.version_col:
+            stored = self.store.read(spec.table) if self.store.exists(spec.table) else None
+            if spec.version_col and stored is not None:
+                merged = upsert_if_changed(stored, copies, spec.key, spec.version_col, spec.order_col)
+            elif spec.version_col:
                 merged = fold_copies(copies, spec.key, spec.order_col, spec.version_col, spec.columns)
+            elif stored is not None:
+                merged = upsert_by_key(stored, copies, spec.key, order=spec.order_col)
             else:
                 merged = latest_copy(copies, spec.key, spec.order_col, spec.columns)
             table = self.store.publish(spec.table, merged)
@@ -132,7 +139,10 @@ class Warehouse:
 
         def build():
             copies = self.raw(collection).select("_id", "metadatos", "extraido_en")
-            return self.store.publish(table, explode_attributes(copies, parent_alias=parent))
+            fresh = explode_attributes(copies, parent_alias=parent)
+            if self.store.exists(table):
+                fresh = upsert_by_key(self.store.read(table), fresh, [parent, "pos"])
+            return self.store.publish(table, fresh)
         return self._once(table, build)
 
     # -- linking and enrichment -----------------------------------------------
