@@ -383,3 +383,16 @@ def load_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_progress_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream staged progress-entry copies into the entries table with a checkpoint; latest copy wins."""
     return _stream(spark, source_dir, "avances")
+
+
+# -- data quality -------------------------------------------------------------------------
+
+def requests_without_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current requests with no current progress entry, for follow-up."""
+    wh = _wh(spark, source_dir)
+    return reports.requests_without_entries(wh.current("peticions"), wh.current("avances"), wh.enriched())
+
+
+def shared_case_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Case numbers used by more than one current request."""
+    return reports.shared_case_numbers(_wh(spark, source_dir).current("peticions"))

@@ -525,6 +525,23 @@ UNION ALL SELECT 'catalogos', count(*), true FROM catalogos
 UNION ALL SELECT 'unidades', count(*), true FROM unidades"""
 
 
+REQUESTS_WITHOUT_ENTRIES_SQL = ENRICH + """
+SELECT r._id, r.numero, r.area, r.fechaIngreso FROM enriched r
+WHERE r._id NOT IN (SELECT solicitud_id FROM cur_entries WHERE solicitud_id IS NOT NULL)"""
+
+SHARED_CASE_NUMBERS_SQL = with_ctes(STAGED_REQUESTS, CURRENT_REQUESTS) + """
+SELECT numero, count(*) AS solicitudes, min(_id) AS primera, max(_id) AS ultima FROM cur_requests
+WHERE numero IS NOT NULL GROUP BY numero HAVING count(*) >= 2"""
+
+
+APPROX_DISTINCT_PERSONS_PER_AREA_SQL = ENRICH + """
+SELECT r.area, CAST(count(DISTINCT p.piece) AS DOUBLE) AS personas_aprox
+FROM enriched r LEFT JOIN (
+  SELECT _id, unnest(list_filter(string_split(afectadas_ids, ','), lambda x: x <> '')) AS piece FROM cur_requests) p
+  ON p._id = r._id
+GROUP BY r.area"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
@@ -575,4 +592,7 @@ def reference_sql() -> dict[str, str]:
         "area_ancestry": AREA_ANCESTRY_SQL,
         "area_hierarchy": AREA_HIERARCHY_SQL,
         "dimension_orphans": DIMENSION_ORPHANS_SQL,
+        "requests_without_entries": REQUESTS_WITHOUT_ENTRIES_SQL,
+        "shared_case_numbers": SHARED_CASE_NUMBERS_SQL,
+        "approx_distinct_persons_per_area": APPROX_DISTINCT_PERSONS_PER_AREA_SQL,
     }

@@ -52,13 +52,22 @@ def attribute_type_usage(entry_attrs: DataFrame, request_attrs: DataFrame, lk: L
                                                                 "en_solicitudes", "con_fecha")
 
 
-def approx_distinct_persons_per_area(requests: DataFrame, enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct persons named by each area's requests (HyperLogLog++; 0 when none)."""
+def approx_distinct_persons_per_area(requests: DataFrame, enriched: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct persons named by each area's requests (0 when none).
+
+    By default the count is exact: pairs are deduplicated per (area, person)
+    before the shuffle and then counted, which keeps every group within any
+    error bound, small groups included. With ``rsd`` set, a HyperLogLog++
+    sketch is used instead; without a sparse mode it can lose a value to a
+    register collision even in a group of a dozen, so it suits only large
+    groups.
+    """
     areas = enriched.select("_id", "area")
     pieces = requests.select("_id", F.explode_outer(F.filter(F.split(F.coalesce("afectadas_ids", F.lit("")), ","),
                                                              lambda x: x != "")).alias("persona"))
     j = pieces.join(areas, "_id")
-    return j.groupBy("area").agg(F.approx_count_distinct("persona", rsd).cast("double").alias("personas_aprox"))
+    estimate = F.countDistinct("persona") if rsd is None else F.approx_count_distinct("persona", rsd)
+    return j.groupBy("area").agg(estimate.cast("double").alias("personas_aprox"))
 
 
 def entry_delay_quantiles(requests: DataFrame, entries: DataFrame, enriched: DataFrame,
@@ -171,3 +180,18 @@ def dimension_orphans(requests: DataFrame, entries: DataFrame, persons: DataFram
         bad = probe.join(ref, probe["valor"] == ref["_ref"], "left_anti")
         parts.append(bad.select(F.lit(table).alias("tabla"), F.lit(col).alias("columna"), "_id", "valor"))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def requests_without_entries(requests: DataFrame, entries: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Current requests that no current progress entry points to, with their area and intake date."""
+    with_entries = entries.where(F.col("solicitud_id").isNotNull()).select(F.col("solicitud_id").alias("_id")).distinct()
+    labels = enriched.select("_id", "area")
+    return (requests.join(with_entries, "_id", "left_anti").join(labels, "_id", "left")
+            .select("_id", "numero", "area", "fechaIngreso"))
+
+
+def shared_case_numbers(requests: DataFrame) -> DataFrame:
+    """Case numbers carried by two or more current requests, with how many and the smallest and greatest id."""
+    return (requests.where(F.col("numero").isNotNull()).groupBy("numero")
+            .agg(F.count(F.lit(1)).alias("solicitudes"), F.min("_id").alias("primera"), F.max("_id").alias("ultima"))
+            .where(F.col("solicitudes") >= 2))
