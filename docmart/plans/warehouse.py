@@ -23,7 +23,7 @@ from docmart.operators.lookup import SizeBound
 from docmart.operators.merge import fold_copies, latest_copy, upsert_by_key, upsert_if_changed
 from docmart.plans import enrichment, marts
 from docmart.plans.enrichment import Lookups
-from docmart.plans.staging import FLATTEN
+from docmart.plans.staging import FLATTEN, derive_columns
 from docmart.session import checkpoint_dir
 from docmart.sources.files import read_collection
 from docmart.sources.store import TableStore
@@ -55,13 +55,15 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None,
                  load: LoadParams = LoadParams(), interventions: InterventionsParams = InterventionsParams(),
-                 benefits: BenefitsParams = BenefitsParams()):
+                 benefits: BenefitsParams = BenefitsParams(), derive: dict | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.store = store or TableStore.for_run(spark)
         self.load_params = load
         self.interventions_params = interventions
         self.benefits_params = benefits
+        # Optional per-collection derive functions: DataFrame -> {column: Column}, applied after flattening.
+        self.derive = dict(derive or {})
         self._memo: dict[str, DataFrame] = {}
         self.rows_staged: dict[str, int] = {}
         self.rows_submitted: dict[str, int] = {}
@@ -103,7 +105,8 @@ class Warehouse:
         def build():
             # The staged row count is observed while writing, with no extra job.
             seen = Observation(f"stage_{collection}")
-            flat = FLATTEN[collection](self.raw(collection)).observe(seen, F.count(F.lit(1)).alias("rows"))
+            flat = derive_columns(FLATTEN[collection](self.raw(collection)), self.derive.get(collection))
+            flat = flat.observe(seen, F.count(F.lit(1)).alias("rows"))
             staged = self.store.publish(f"stage/{collection}", flat,
                                         max_records_per_file=self.load_params.max_records_per_file,
                                         compression=self.load_params.compression)
