@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 Materialize = Callable[[DataFrame, str], DataFrame]
 
 
-def hierarchy_order(nodes: DataFrame, materialize: Materialize, key: str = "_id", parent: str = "parent",
-                    max_rounds: int = 64) -> DataFrame:
+def hierarchy_order(nodes: DataFrame, materialize: Materialize, key: str = "_id", parent: str = "parent") -> DataFrame:
     """Each node with ``depth``, ``is_orphan`` and ``unreachable``.
 
     ``is_orphan``: the parent is non-NULL and not a node. ``depth``: 0 for a
@@ -38,12 +37,11 @@ def hierarchy_order(nodes: DataFrame, materialize: Materialize, key: str = "_id"
         (F.col("parent").isNull() | F.col("is_orphan")).alias("done"),
     )
     state = materialize(state, "hierarchy_round_0")
+    # Unfinished nodes double their distance every round; once it exceeds the
+    # number of nodes the chain can only be circling, so the loop always ends.
     total = nodes.count()
     rounds = 0
-    while rounds < max_rounds:
-        pending = state.where(~F.col("done") & (F.col("dist") <= total)).limit(1).count()
-        if pending == 0:
-            break
+    while state.where(~F.col("done") & (F.col("dist") <= total)).limit(1).count() > 0:
         rounds += 1
         nxt = state.alias("a").join(
             state.select(F.col("node").alias("b_node"), F.col("ptr").alias("b_ptr"), F.col("dist").alias("b_dist"),
@@ -54,8 +52,7 @@ def hierarchy_order(nodes: DataFrame, materialize: Materialize, key: str = "_id"
         state = nxt.select(
             "node",
             F.when(step, F.col("b_ptr")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(step & F.col("b_done"), F.col("dist") + F.col("b_dist"))
-             .when(step, F.col("dist") + F.col("b_dist")).otherwise(F.col("dist")).alias("dist"),
+            F.when(step, F.col("dist") + F.col("b_dist")).otherwise(F.col("dist")).alias("dist"),
             F.when(step, F.col("b_done")).otherwise(F.col("done")).alias("done"),
         )
         state = materialize(state, f"hierarchy_round_{rounds}")
@@ -74,8 +71,7 @@ def hierarchy_order(nodes: DataFrame, materialize: Materialize, key: str = "_id"
     return res
 
 
-def ancestry(nodes: DataFrame, materialize: Materialize, key: str = "_id", parent: str = "parent",
-             max_rounds: int = 10_000) -> DataFrame:
+def ancestry(nodes: DataFrame, materialize: Materialize, key: str = "_id", parent: str = "parent") -> DataFrame:
     """Every node paired with each node reached by following parent links, and the distance.
 
     The node itself is at distance 0. The walk stops at a root, at a parent
@@ -89,8 +85,9 @@ def ancestry(nodes: DataFrame, materialize: Materialize, key: str = "_id", paren
     reached = materialize(nodes.select(F.col(key).alias("_id"), F.col(key).alias("ancestro_id"),
                                        F.lit(0).alias("distancia")), "ancestry_0")
     frontier = reached
+    # Each round adds only pairs not reached before, so on a cycle the frontier empties.
     rounds = 0
-    while rounds < max_rounds and frontier.limit(1).count() > 0:
+    while frontier.limit(1).count() > 0:
         rounds += 1
         step = (frontier.join(edges, frontier["ancestro_id"] == edges["_child"])
                 .select("_id", F.col("_par").alias("ancestro_id"), (F.col("distancia") + 1).alias("distancia")))

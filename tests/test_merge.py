@@ -165,3 +165,18 @@ def test_upsert_documents_present_fields(spark):
                                           "id string, a int, b int, o int, present array<string>")
     out = {r.id: (r.a, r.b) for r in upsert_documents(stored, explicit_null, "id", "o", present="present").collect()}
     assert out == {"1": (1, None)}
+
+
+def test_fold_with_one_key_holding_a_third_of_the_copies(spark):
+    # Made-up copies: key "hot" holds a third of all rows, spread over many partitions.
+    rnd = random.Random(11)
+    rows = []
+    for i in range(3000):
+        rows.append(("hot", _t(i), rnd.choice([None, 1, 2, 3, 4]), f"hot-{i}"))
+    for k in range(600):
+        for i in range(10):
+            rows.append((f"k{k}", _t(i), rnd.choice([None, 1, 2]), f"k{k}-{i}"))
+    df = spark.createDataFrame(rows, SCHEMA).repartition(16)
+    for mode in ("changed", "null_safe", "newer"):
+        got = sorted(tuple(r) for r in fold_copies(df, "k", "ts", "v", ["k", "v", "payload"], mode).collect())
+        assert got == brute_force(rows, mode), mode
