@@ -4,8 +4,10 @@ Parquet tables cannot be updated in place, so every merge here returns the
 next state as a DataFrame; the caller publishes it. Folds over the copies of
 one key are written as aggregations (map-side partial aggregation, then a
 shuffle on the key) and joins against per-key summaries, never as a window
-over all copies of a key: a key that holds a large share of all copies is
-then split across tasks by adaptive skew handling instead of landing in one.
+over all copies of a key. When the number of copies is known, keys holding a
+large share of them meet their per-key values through a broadcast of a
+provably small table instead of a shuffle on the key, so no such key lands in
+one task.
 """
 
 from __future__ import annotations
@@ -49,8 +51,37 @@ def first_copy(copies: DataFrame, key, order: str, columns: Sequence[str]) -> Da
     return agg.select("_r.*")
 
 
+# Keys holding more than total_rows / MAX_HOT_KEYS copies are joined to their
+# per-key values by broadcast; there can be at most MAX_HOT_KEYS of them.
+MAX_HOT_KEYS = 100_000
+MIN_HOT_ROWS = 10_000
+
+
+def _attach(copies: DataFrame, per_key: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
+    """Inner join of copies with one row of per-key values, splitting hot keys off.
+
+    Copies of ``hot`` keys meet a broadcast of those keys' values where they
+    lie, so a key holding a large share of all copies is never shuffled into
+    one task; the other copies take a shuffle join on the key.
+    """
+    if hot is None:
+        return copies.join(per_key, keys)
+    hot_values = F.broadcast(per_key.join(F.broadcast(hot), keys, "left_semi"))
+    hot_part = copies.join(hot_values, keys)
+    cold_part = copies.join(F.broadcast(hot), keys, "left_anti").join(per_key, keys)
+    return hot_part.unionByName(cold_part)
+
+
+def _hot_threshold(total_rows: int | None, max_hot_keys: int, min_hot_rows: int) -> int | None:
+    """Copies per key above which a key is hot; None when the total is unknown."""
+    if total_rows is None:
+        return None
+    return max(-(-total_rows // max_hot_keys), min_hot_rows)
+
+
 def fold_copies(copies: DataFrame, key, order: str, version: str, columns: Sequence[str],
-                mode: str = "changed") -> DataFrame:
+                mode: str = "changed", total_rows: int | None = None, max_hot_keys: int = MAX_HOT_KEYS,
+                min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Final state after applying every copy of each key in ``order``, with a version guard.
 
     The first copy inserts the row. A later copy replaces the whole row when
@@ -63,6 +94,11 @@ def fold_copies(copies: DataFrame, key, order: str, version: str, columns: Seque
 
     Copies with equal ``order`` must be identical. ``columns`` lists the
     output columns and must include the key and the version.
+
+    With ``total_rows`` (the number of copies, or an upper bound) keys holding
+    more than ``max(total_rows / max_hot_keys, min_hot_rows)`` copies are
+    hot: fewer than ``max_hot_keys`` keys can pass that bound, so their
+    per-key values are broadcast and their copies are not shuffled by key.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -87,7 +123,10 @@ def fold_copies(copies: DataFrame, key, order: str, version: str, columns: Seque
         final_version = F.max_by(v, F.when(v.isNotNull(), ts))
     else:
         final_version = F.max_by(v, ts)
-    summary = copies.groupBy(*keys).agg(F.min_by(row, ts).alias("_first"), final_version.alias("_V"))
+    summary = copies.groupBy(*keys).agg(F.min_by(row, ts).alias("_first"), final_version.alias("_V"),
+                                        F.count(F.lit(1)).alias("_n"))
+    threshold = _hot_threshold(total_rows, max_hot_keys, min_hot_rows)
+    hot = None if threshold is None else summary.where(F.col("_n") > threshold).select(*keys)
 
     def same(x: Column) -> Column:
         return (v == x) if mode == "changed" else v.eqNullSafe(x)
@@ -95,10 +134,11 @@ def fold_copies(copies: DataFrame, key, order: str, version: str, columns: Seque
     def differs(x: Column) -> Column:
         return (v.isNotNull() & (v != x)) if mode == "changed" else ~v.eqNullSafe(x)
 
-    with_v = copies.join(summary.select(*keys, "_V"), keys)
+    with_v = _attach(copies, summary.select(*keys, "_V"), keys, hot)
     last_change = with_v.groupBy(*keys).agg(F.max(F.when(differs(F.col("_V")), ts)).alias("_L"))
     bounds = summary.select(*keys, "_V").join(last_change, keys)
-    in_run = copies.join(bounds, keys).where(same(F.col("_V")) & (F.col("_L").isNull() | (ts > F.col("_L"))))
+    in_run = _attach(copies, bounds, keys, hot).where(
+        same(F.col("_V")) & (F.col("_L").isNull() | (ts > F.col("_L"))))
     run_start = in_run.groupBy(*keys).agg(F.min_by(row, ts).alias("_run"))
     out = summary.join(run_start, keys, "left")
     if mode == "changed":
@@ -109,18 +149,19 @@ def fold_copies(copies: DataFrame, key, order: str, version: str, columns: Seque
 
 
 def upsert_if_changed(target: DataFrame, source: DataFrame, key: str, version: str, order: str,
-                      mode: str = "changed") -> DataFrame:
+                      mode: str = "changed", total_rows: int | None = None) -> DataFrame:
     """Merge a batch of copies into a stored table with the version guard.
 
     The stored row acts as the earliest copy of its key; the batch's copies
     follow in ``order``. Keys only in the target are kept, keys only in the
     batch are inserted, nothing is deleted. Columns are the target's.
+    ``total_rows`` bounds the stored plus incoming rows (see :func:`fold_copies`).
     """
     columns = target.columns
     floor = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
     stored = target.withColumn("_order", floor)
     incoming = source.select(*columns, F.col(order).alias("_order"))
-    return fold_copies(stored.unionByName(incoming), key, "_order", version, columns, mode)
+    return fold_copies(stored.unionByName(incoming), key, "_order", version, columns, mode, total_rows=total_rows)
 
 
 def upsert_by_key(target: DataFrame, source: DataFrame, key, columns: Sequence[str] | None = None,

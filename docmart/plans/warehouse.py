@@ -122,9 +122,14 @@ class Warehouse:
             copies = self.staged(collection)
             stored = self.store.read(spec.table) if self.store.exists(spec.table) else None
             if spec.version_col and stored is not None:
-                merged = upsert_if_changed(stored, copies, spec.key, spec.version_col, spec.order_col)
+                # The stored row count comes from file footers; with the staged count
+                # observed at the write it bounds the rows of every key.
+                total = stored.count() + self.rows_staged[collection]
+                merged = upsert_if_changed(stored, copies, spec.key, spec.version_col, spec.order_col,
+                                           total_rows=total)
             elif spec.version_col:
-                merged = fold_copies(copies, spec.key, spec.order_col, spec.version_col, spec.columns)
+                merged = fold_copies(copies, spec.key, spec.order_col, spec.version_col, spec.columns,
+                                     total_rows=self.rows_staged[collection])
             elif stored is not None:
                 merged = upsert_by_key(stored, copies, spec.key, order=spec.order_col)
             else:

@@ -67,6 +67,17 @@ def test_fold_matches_sequential_apply(spark, mode, seed):
     assert got == brute_force(rows, mode)
 
 
+@pytest.mark.parametrize("mode", ["changed", "null_safe"])
+def test_fold_with_keys_split_into_hot_and_cold_matches_sequential_apply(spark, mode):
+    rows = random_copies(5)
+    df = spark.createDataFrame(rows, SCHEMA)
+    # A threshold of 3 copies makes the keys with more copies take the broadcast path.
+    got = sorted(tuple(r) for r in fold_copies(df, "k", "ts", "v", ["k", "v", "payload"], mode,
+                                               total_rows=len(rows), max_hot_keys=len(rows),
+                                               min_hot_rows=3).collect())
+    assert got == brute_force(rows, mode)
+
+
 def test_fold_does_not_depend_on_partitioning(spark):
     rows = random_copies(42, keys=40)
     df = spark.createDataFrame(rows, SCHEMA)
@@ -180,3 +191,10 @@ def test_fold_with_one_key_holding_a_third_of_the_copies(spark):
     for mode in ("changed", "null_safe", "newer"):
         got = sorted(tuple(r) for r in fold_copies(df, "k", "ts", "v", ["k", "v", "payload"], mode).collect())
         assert got == brute_force(rows, mode), mode
+    # With the number of copies known, at most 10 keys can hold over a tenth of them: the hot
+    # key meets its per-key values by broadcast, the others by a shuffle join.
+    for mode in ("changed", "null_safe"):
+        out = fold_copies(df, "k", "ts", "v", ["k", "v", "payload"], mode, total_rows=len(rows), max_hot_keys=10,
+                          min_hot_rows=100)
+        assert sorted(tuple(r) for r in out.collect()) == brute_force(rows, mode), mode
+        assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
