@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docmart.operators.attributes import pick_latest
 from docmart.operators.lookup import lookup
+from docmart.operators.skew import HOT_ROWS, SALTS, hot_keys, spread_join
 from docmart.plans.enrichment import Lookups
 from docmart.specs import BenefitsParams, InterventionsParams
 
@@ -33,14 +34,15 @@ def named_attributes(entries: DataFrame, attributes: DataFrame, lk: Lookups) ->
 
 
 def mart_affected(enriched: DataFrame, affected: DataFrame, entries: DataFrame, attributes: DataFrame,
-                  lk: Lookups) -> DataFrame:
+                  lk: Lookups, hot_rows: int = HOT_ROWS, salts: int = SALTS) -> DataFrame:
     """Each linked person crossed with the request's entries and their attributes, plus request labels.
 
     Duplicates are kept: the grain is person x entry x attribute, with one
     row of NULL entry (attribute) columns when a request (entry) has none.
-    The persons-entries product is written as an inner join plus an
-    anti-join for entry-less requests, so adaptive execution can split a
-    request with a very large number of entries across tasks.
+    The persons-entries product is an inner join plus an anti-join for
+    entry-less requests. Requests with more than ``hot_rows`` entries have
+    their product computed in ``salts`` pieces (see
+    :func:`docmart.operators.skew.spread_join`).
     """
     req = enriched.select(
         F.col("_id").alias("id_solicitud"), "fecha", "hora", "fechaIngreso", F.col("estado").alias("ultimo_estado"),
@@ -59,7 +61,9 @@ def mart_affected(enriched: DataFrame, affected: DataFrame, entries: DataFrame,
     attrs = lookup(attributes.select("avance_id", "tipometadato_id", F.col("detalle").alias("metadato")),
                    types, "tipometadato_id", {"tipo_metadato": "nombre"})
     ent_attr = ent.join(attrs.drop("tipometadato_id"), "avance_id", "left").where(F.col("id_solicitud").isNotNull())
-    with_entries = pr.join(ent_attr, "id_solicitud")
+    # Hot requests are found from the entries' request column alone (one narrow aggregation).
+    hot = hot_keys(entries.select(F.col("solicitud_id").alias("id_solicitud")), "id_solicitud", min_rows=hot_rows)
+    with_entries = spread_join(pr, ent_attr, "id_solicitud", ["avance_id", "tipo_metadato", "metadato"], hot, salts)
     requests_with_entries = ent_attr.select("id_solicitud").distinct()
     without_entries = pr.join(requests_with_entries, "id_solicitud", "left_anti")
     return with_entries.select(*AFFECTED_COLUMNS).unionByName(without_entries, allowMissingColumns=True) \

@@ -104,6 +104,13 @@ def test_mart_affected_grain(scenario):
     assert counts == {("q1", "p1"): 6, ("q1", "p2"): 6, ("q2", "p3"): 2, ("q4", "p4"): 1}
 
 
+def test_mart_affected_with_every_request_spread_equals_plain_join(scenario):
+    s = scenario
+    plain = marts.mart_affected(s["enriched"], s["affected"], s["entries"], s["attrs"], s["lk"])
+    spread = marts.mart_affected(s["enriched"], s["affected"], s["entries"], s["attrs"], s["lk"], hot_rows=0, salts=4)
+    assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
 def test_mart_interventions(scenario):
     s = scenario
     mart = marts.mart_interventions(s["enriched"], s["entries"], s["attrs"], s["lk"])

@@ -198,3 +198,20 @@ def test_fold_with_one_key_holding_a_third_of_the_copies(spark):
                           min_hot_rows=100)
         assert sorted(tuple(r) for r in out.collect()) == brute_force(rows, mode), mode
         assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spread_join_equals_plain_join_for_a_hot_key(spark):
+    from docmart.operators.skew import hot_keys, spread_join
+
+    # Made-up rows: key "hot" holds a third of the right side and several left rows.
+    left = spark.createDataFrame([("hot", i) for i in range(5)] + [(f"k{i}", i) for i in range(50)] + [(None, 0)],
+                                 "k string, a int")
+    right = spark.createDataFrame([("hot", i, "x") for i in range(300)] + [(f"k{i % 60}", i, "y") for i in range(600)]
+                                  + [(None, 1, "z")], "k string, b int, c string")
+    hot = hot_keys(right, "k", min_rows=20)
+    assert [r.k for r in hot.collect()] == ["hot"]
+    got = sorted(tuple(r) for r in spread_join(left, right, "k", ["b", "c"], hot, salts=7).collect())
+    want = sorted(tuple(r) for r in left.join(right, "k").collect())
+    assert got == want
+    assert hot_keys(right, "k", min_rows=1000) is None
+    assert hot_keys(right, "k", min_rows=5, max_keys=3) is None
