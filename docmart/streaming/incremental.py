@@ -13,16 +13,23 @@ each micro-batch with ``foreachBatch``:
 Because each key is recomputed from all of its copies, the final table
 equals the batch load of the same copies whatever the order in which files
 arrive, and a stop and restart from the checkpoint gives the same table.
+
+When files arrive in order (every copy of the batch is later than every copy
+logged before, known from the order bounds observed while each batch is
+logged), the stored rows already hold the result of all earlier copies, so
+the batch is merged onto them directly and the log is not read.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmart.operators.merge import fold_copies, latest_copy
+from docmart.operators.merge import fold_copies, latest_copy, upsert_by_key, upsert_if_changed
 from docmart.sources.store import TableStore
 from docmart.specs import TableSpec
 
@@ -43,10 +50,54 @@ class CopyLogMerge:
         self.log_schema = log_schema
         self.merge = merge_rule(spec)
         self.batches: list[int] = []
+        self.in_order_batches: list[int] = []
 
     def _log_name(self, batch_id: int) -> str:
         return f"{self.spec.table}_copies/batch={batch_id:012d}"
 
+    def _bounds_name(self, batch_id: int) -> str:
+        return f"{self.spec.table}_copy_bounds/batch={batch_id:012d}"
+
+    def _record_bounds(self, batch_id: int, lo, hi) -> None:
+        spark = self.store.spark
+        schema = T.StructType([T.StructField("batch", T.LongType()), T.StructField("lo", T.TimestampNTZType()),
+                               T.StructField("hi", T.TimestampNTZType())])
+        self.store.publish(self._bounds_name(batch_id), spark.createDataFrame([(batch_id, lo, hi)], schema))
+
+    def _bounds(self, batch_id: int, batch_path: str) -> tuple:
+        """(earliest, latest) order of a logged batch, recorded once per batch."""
+        name = self._bounds_name(batch_id)
+        if not self.store.versions(name):
+            order = self.spec.order_col
+            row = (self.store.spark.read.schema(self.log_schema).parquet(batch_path)
+                   .agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first())
+            self._record_bounds(batch_id, row["lo"], row["hi"])
+        row = self.store.spark.read.parquet(self.store.versions(name)[0]).first()
+        return row["lo"], row["hi"]
+
+    def _latest_before(self, batch_id: int):
+        """The latest order among the other logged batches (None when there are none)."""
+        p, fs = self.store._fs(self.store.table_dir(f"{self.spec.table}_copy_bounds"))
+        if not fs.exists(p):
+            return None
+        paths = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("batch=") and name != f"batch={batch_id:012d}":
+                found = self.store.versions(f"{self.spec.table}_copy_bounds/{name}")
+                if found:
+                    paths.append(found[0])
+        if not paths:
+            return None
+        return self.store.spark.read.parquet(*paths).agg(F.max("hi").alias("hi")).first()["hi"]
+
+    def _merge_onto_stored(self, batch: DataFrame) -> DataFrame:
+        spec = self.spec
+        stored = self.store.read(spec.table)
+        if spec.version_col:
+            return upsert_if_changed(stored, batch, spec.key, spec.version_col, spec.order_col)
+        return upsert_by_key(stored, batch, spec.key, order=spec.order_col)
+
     def _logged_paths(self) -> list[str]:
         """The committed copy files of every logged batch (the first committed attempt of each)."""
         p, fs = self.store._fs(self.store.table_dir(f"{self.spec.table}_copies"))
@@ -68,11 +119,22 @@ class CopyLogMerge:
         if committed:
             batch_path = committed[0]
         else:
-            self.store.publish(name, batch)
+            order = self.spec.order_col
+            seen = Observation(f"bounds_{self.spec.table}_{batch_id}_{uuid.uuid4().hex[:8]}")
+            self.store.publish(name, batch.observe(seen, F.min(order).alias("lo"), F.max(order).alias("hi")))
             batch_path = self.store.versions(name)[0]
+            self._record_bounds(batch_id, seen.get["lo"], seen.get["hi"])
         key = self.spec.key
+        logged = spark.read.schema(self.log_schema).parquet(batch_path)
+        lo, _ = self._bounds(batch_id, batch_path)
+        before = self._latest_before(batch_id)
+        if self.store.exists(self.spec.table) and lo is not None and before is not None and lo > before:
+            self.store.publish(self.spec.table, self._merge_onto_stored(logged))
+            self.in_order_batches.append(batch_id)
+            self.batches.append(batch_id)
+            return
         log = spark.read.schema(self.log_schema).parquet(*self._logged_paths())
-        touched = spark.read.schema(self.log_schema).parquet(batch_path).select(key).distinct()
+        touched = logged.select(key).distinct()
         fresh = self.merge(log.join(touched, key, "left_semi"))
         if self.store.exists(self.spec.table):
             kept = self.store.read(self.spec.table).join(touched, key, "left_anti")

@@ -24,7 +24,7 @@ from docmart.sources.files import (
 )
 from docmart.sources.store import TableStore
 from docmart.specs import RAW_SCHEMAS, TABLES
-from docmart.streaming.incremental import stream_load
+from docmart.streaming.incremental import CopyLogMerge, stream_load
 
 
 def _fresh() -> str:
@@ -160,6 +160,23 @@ def test_stream_stopped_after_one_batch_resumes_without_loss(spark, small_dir):
     assert {r["_id"]: tuple(r) for r in out.collect()} == batch
 
 
+def test_in_order_batches_merge_onto_the_table_without_reading_the_log(spark, small_dir):
+    nights = list(reversed(_split_by_night(spark, small_dir)))
+    assert len(nights) >= 2
+    spec = TABLES["peticions"]
+    store = TableStore(spark, _fresh())
+    batches = [flatten_requests(spark.read.schema(RAW_SCHEMAS["peticions"]).parquet(f)) for f in nights]
+    sink = CopyLogMerge(store, spec, batches[0].schema)
+    for i, b in enumerate(batches):
+        sink(b, i)
+    assert sink.in_order_batches == list(range(1, len(nights)))
+    want = {r["_id"]: tuple(r) for r in queries.load_requests(spark, small_dir).collect()}
+    assert {r["_id"]: tuple(r) for r in store.read(spec.table).collect()} == want
+    # Replaying the last batch, as after a stop before its commit was recorded, changes nothing.
+    sink(batches[-1], len(nights) - 1)
+    assert {r["_id"]: tuple(r) for r in store.read(spec.table).collect()} == want
+
+
 def test_build_warehouse_twice_gives_the_same_marts(spark, small_dir):
     a = {r.tabla: r.filas for r in queries.build_warehouse(spark, small_dir).collect()}
     b = {r.tabla: r.filas for r in queries.build_warehouse(spark, small_dir).collect()}
