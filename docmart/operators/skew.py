@@ -39,22 +39,36 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_ROWS, max_keys: int =
 
 
 def spread_join(copied: DataFrame, spread: DataFrame, key: str, spread_by: Sequence[str],
-                hot: DataFrame | None, salts: int = SALTS) -> DataFrame:
+                hot: DataFrame | None, salts: int = SALTS, copied_hot: DataFrame | None = None,
+                copied_by: Sequence[str] = ()) -> DataFrame:
     """Inner join on ``key`` whose hot keys are computed in ``salts`` pieces.
 
-    Rows of ``spread`` under a hot key go to one bucket chosen by a hash of
-    ``spread_by`` (deterministic, so a retried task rebuilds the same rows);
-    rows of ``copied`` under a hot key are copied into every bucket. Each
-    (key, bucket) pair then meets exactly once, so the result equals the
-    plain join.
+    For ``hot`` keys, rows of ``spread`` go to one bucket chosen by a hash of
+    ``spread_by`` (deterministic, so a retried task rebuilds the same rows)
+    and rows of ``copied`` are copied into every bucket. For ``copied_hot``
+    keys (those where ``copied`` holds the many rows) the roles swap, hashing
+    ``copied_by``; a key in both lists follows ``hot``. Each (key, bucket)
+    pair then meets exactly once, so the result equals the plain join.
     """
-    if hot is None:
+    if hot is None and copied_hot is None:
         return copied.join(spread, key)
-    flags = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
-    left = copied.join(flags, key, "left")
-    left = left.withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                              .otherwise(F.array(F.lit(0))))).drop("_hot")
-    right = spread.join(flags, key, "left")
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts)).cast("int")
-    right = right.withColumn("_salt", F.when(F.col("_hot"), bucket).otherwise(F.lit(0))).drop("_hot")
+    parts = []
+    if hot is not None:
+        parts.append(hot.select(key, F.lit(1).alias("_mode")))
+    if copied_hot is not None:
+        parts.append(copied_hot.select(key, F.lit(2).alias("_mode")))
+    modes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    flags = F.broadcast(modes.groupBy(key).agg(F.min("_mode").alias("_mode")))
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+
+    def salted(df: DataFrame, copy_mode: int, by: Sequence[str]) -> DataFrame:
+        df = df.join(flags, key, "left")
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in by]), F.lit(salts)).cast("int") if by else F.lit(0)
+        choice = (F.when(F.col("_mode") == copy_mode, every)
+                  .when(F.col("_mode").isNotNull(), F.array(bucket))
+                  .otherwise(F.array(F.lit(0))))
+        return df.withColumn("_salt", F.explode(choice)).drop("_mode")
+
+    left = salted(copied, 1, copied_by)
+    right = salted(spread, 2, spread_by)
     return left.join(right, [key, "_salt"]).drop("_salt")

@@ -40,8 +40,8 @@ def mart_affected(enriched: DataFrame, affected: DataFrame, entries: DataFrame,
     Duplicates are kept: the grain is person x entry x attribute, with one
     row of NULL entry (attribute) columns when a request (entry) has none.
     The persons-entries product is an inner join plus an anti-join for
-    entry-less requests. Requests with more than ``hot_rows`` entries have
-    their product computed in ``salts`` pieces (see
+    entry-less requests. Requests with more than ``hot_rows`` entries or
+    linked persons have their product computed in ``salts`` pieces (see
     :func:`docmart.operators.skew.spread_join`).
     """
     req = enriched.select(
@@ -63,7 +63,9 @@ def mart_affected(enriched: DataFrame, affected: DataFrame, entries: DataFrame,
     ent_attr = ent.join(attrs.drop("tipometadato_id"), "avance_id", "left").where(F.col("id_solicitud").isNotNull())
     # Hot requests are found from the entries' request column alone (one narrow aggregation).
     hot = hot_keys(entries.select(F.col("solicitud_id").alias("id_solicitud")), "id_solicitud", min_rows=hot_rows)
-    with_entries = spread_join(pr, ent_attr, "id_solicitud", ["avance_id", "tipo_metadato", "metadato"], hot, salts)
+    crowded = hot_keys(people.select("id_solicitud"), "id_solicitud", min_rows=hot_rows)
+    with_entries = spread_join(pr, ent_attr, "id_solicitud", ["avance_id", "tipo_metadato", "metadato"], hot, salts,
+                               copied_hot=crowded, copied_by=["id_afectada"])
     requests_with_entries = ent_attr.select("id_solicitud").distinct()
     without_entries = pr.join(requests_with_entries, "id_solicitud", "left_anti")
     return with_entries.select(*AFFECTED_COLUMNS).unionByName(without_entries, allowMissingColumns=True) \

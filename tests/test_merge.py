@@ -213,5 +213,13 @@ def test_spread_join_equals_plain_join_for_a_hot_key(spark):
     got = sorted(tuple(r) for r in spread_join(left, right, "k", ["b", "c"], hot, salts=7).collect())
     want = sorted(tuple(r) for r in left.join(right, "k").collect())
     assert got == want
+    # The same key counted as crowded on the copied side, and as hot on both sides.
+    crowded = hot_keys(left, "k", min_rows=3)
+    got = sorted(tuple(r) for r in spread_join(left, right, "k", ["b", "c"], None, salts=5, copied_hot=crowded,
+                                               copied_by=["a"]).collect())
+    assert got == want
+    got = sorted(tuple(r) for r in spread_join(left, right, "k", ["b", "c"], hot, salts=5, copied_hot=crowded,
+                                               copied_by=["a"]).collect())
+    assert got == want
     assert hot_keys(right, "k", min_rows=1000) is None
     assert hot_keys(right, "k", min_rows=5, max_keys=3) is None
