@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docmart.functions.ids import as_col
 
@@ -284,7 +285,12 @@ def upsert_documents(stored: DataFrame, incoming: DataFrame, key: str, order: st
     return joined.select(*out)
 
 
-def change_log(copies: DataFrame, key: str, order: str, version: str, bucket: str = "hour") -> DataFrame:
+# Widths of the time buckets the change log's first level works in.
+BUCKET_MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def change_log(copies: DataFrame, key: str, order: str, version: str, bucket: str = "hour",
+               hot_rows: int = 100_000, pieces: int = 64) -> DataFrame:
     """What the ``changed`` guard did with each distinct copy: insert, update or keep.
 
     One row per distinct (key, order) with ``accion``, ``version_anterior``
@@ -294,14 +300,35 @@ def change_log(copies: DataFrame, key: str, order: str, version: str, bucket: st
     The stored version before a copy is the last non-NULL version among the
     earlier copies, unless the first copy had none (the row is then frozen).
     That running value is computed in two levels so that no window holds all
-    copies of a key: within each (key, ``bucket`` of ``order``) window, and
-    across a key's per-bucket summaries (one row per bucket).
+    copies of a key: within each (key, bucket) window, and across a key's
+    per-bucket summaries (one row per bucket). Buckets are ``bucket``-wide
+    time slices, except for keys with more than ``hot_rows`` copies: those
+    are cut into ``pieces`` ranges of ``order`` at approximate quantiles, so
+    even a key whose copies crowd into one hour is spread over many windows.
+    The cuts only decide where rows go; the result is exact for any cuts.
     """
     from pyspark.sql import Window
 
+    from docmart.operators.skew import hot_keys
+
     v = F.col(version)
-    distinct = (copies.select(key, order, version).dropDuplicates([key, order])
-                .withColumn("_bucket", F.date_trunc(bucket, F.col(order))))
+    micros = _as_order(order)
+    distinct = copies.select(key, order, version).dropDuplicates([key, order]).withColumn("_micros", micros)
+    slice_no = F.floor(F.col("_micros") / F.lit(BUCKET_MICROS[bucket])).cast("long")
+    hot = hot_keys(copies.select(key), key, min_rows=hot_rows)
+    if hot is None:
+        distinct = distinct.withColumn("_bucket", slice_no)
+    else:
+        quantiles = [i / pieces for i in range(1, pieces)]
+        found = (distinct.join(F.broadcast(hot), key, "left_semi").groupBy(key)
+                 .agg(F.percentile_approx("_micros", quantiles, 10_000).alias("_cuts")).collect())
+        cut_schema = T.StructType([distinct.schema[key], T.StructField("_cuts", T.ArrayType(T.LongType()))])
+        cuts = F.broadcast(copies.sparkSession.createDataFrame([tuple(r) for r in found], cut_schema))
+        piece_no = F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_micros"))).cast("long")
+        distinct = (distinct.join(cuts, key, "left")
+                    .withColumn("_bucket", F.when(F.col("_cuts").isNotNull(), piece_no).otherwise(slice_no))
+                    .drop("_cuts"))
+    distinct = distinct.drop("_micros")
     firsts = distinct.groupBy(key).agg(F.min(order).alias("_first_ts"), F.min_by(v, F.col(order)).alias("_first_v"))
     inside = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     within = distinct.withColumn("_prev_in", F.last(v, ignorenulls=True).over(inside))

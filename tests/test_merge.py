@@ -119,11 +119,13 @@ def test_latest_copy(spark):
     assert sorted(map(tuple, latest_copy(df, "k", "ts", ["k", "payload"]).collect())) == [("a", "y"), ("b", "w")]
 
 
-def test_change_log_matches_sequential_apply(spark):
+@pytest.mark.parametrize("hot_rows,bucket", [(100_000, "hour"), (100_000, "day"), (4, "hour"), (0, "day")])
+def test_change_log_matches_sequential_apply(spark, hot_rows, bucket):
     rows = random_copies(3, keys=20)
     df = spark.createDataFrame(rows, SCHEMA)
+    # A low hot_rows cuts the keys with more copies into order ranges instead of time slices.
     log = {(r["k"], r["ts"]): (r["accion"], r["version_anterior"], r["version_nueva"])
-           for r in change_log(df, "k", "ts", "v").collect()}
+           for r in change_log(df, "k", "ts", "v", bucket=bucket, hot_rows=hot_rows, pieces=3).collect()}
     state = {}
     for k, ts, v, _ in sorted(set(rows), key=lambda r: (r[0], r[1])):
         if k not in state:
@@ -138,6 +140,29 @@ def test_change_log_matches_sequential_apply(spark):
     assert sum(1 for a, _, _ in log.values() if a == "insert") == len(state)
 
 
+def test_change_log_with_one_key_crowding_one_hour(spark):
+    # Made-up copies: key "hot" holds a third of all rows, all within one hour, seconds apart.
+    rnd = random.Random(17)
+    base = dt.datetime(2026, 1, 6)
+    rows = [("hot", base + dt.timedelta(seconds=i), rnd.choice([None, 1, 2]), "p") for i in range(1500)]
+    rows += [(f"k{k}", _t(i), rnd.choice([None, 1, 2]), "p") for k in range(300) for i in range(10)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    out = change_log(df, "k", "ts", "v", hot_rows=500, pieces=16)
+    got = {(r["k"], r["ts"]): (r["accion"], r["version_anterior"], r["version_nueva"]) for r in out.collect()}
+    state, want = {}, {}
+    for k, ts, v, _ in sorted(rows, key=lambda r: (r[0], r[1])):
+        if k not in state:
+            want[(k, ts)] = ("insert", None, v)
+            state[k] = (v, v is None)
+            continue
+        cur, frozen = state[k]
+        ok = not frozen and cur is not None and v is not None and cur != v
+        want[(k, ts)] = ("update" if ok else "keep", None if frozen else cur, v)
+        if ok:
+            state[k] = (v, False)
+    assert got == want
+
+
 def test_update_from_sets_null_on_match_and_keeps_unmatched(spark):
     t = spark.createDataFrame([("a", "old"), ("b", "old")], "k string, c string")
     s = spark.createDataFrame([("a", None)], "k string, c string")
