@@ -92,7 +92,7 @@ def entries_per_user_month(entries: DataFrame) -> DataFrame:
 
 def interventions_per_user_month(interventions: DataFrame) -> DataFrame:
     return (interventions.groupBy("id_usuario", month_start("fecha").alias("mes"), "tipo_intervencion")
-            .agg(F.first("nombre_usuario", ignorenulls=True).alias("nombre_usuario"),
+            .agg(F.max("nombre_usuario").alias("nombre_usuario"),
                  F.count(F.lit(1)).alias("intervenciones"))
             .select("id_usuario", "mes", "tipo_intervencion", "nombre_usuario", "intervenciones"))
 
