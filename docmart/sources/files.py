@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,14 +102,17 @@ def null_sentinels(df: DataFrame, sentinels: Sequence[str] = ("NaT", "NaN")) ->
 def scan_schema_drift(spark: SparkSession, files: Sequence[str], schema: T.StructType) -> DataFrame:
     """Read Parquet files whose column sets and types differ, conformed to one schema.
 
-    Files are grouped by their physical schema (footers only), each group is
-    read as one scan and conformed with :func:`conform_columns`, and the
-    groups are unioned by name. Merging the schemas instead fails when a
-    column is a string in one file and a number in another.
+    Files are grouped by their physical schema (footers only, read
+    concurrently), each group is read as one scan and conformed with
+    :func:`conform_columns`, and the groups are unioned by name. Merging the
+    schemas instead fails when a column is a string in one file and a number
+    in another.
     """
+    files = list(files)
+    with ThreadPoolExecutor(max_workers=max(1, min(32, len(files)))) as pool:
+        footers = list(pool.map(lambda path: spark.read.parquet(path).schema.json(), files))
     groups: dict[str, list[str]] = {}
-    for path in files:
-        key = spark.read.parquet(path).schema.json()
+    for path, key in zip(files, footers):
         groups.setdefault(key, []).append(path)
     parts = [conform_columns(spark.read.parquet(*paths), schema) for paths in groups.values()]
     if not parts:
