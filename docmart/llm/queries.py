@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm import simhash
+from docmart.llm import quality, simhash, substrings
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,20 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash over four-word shingles and its group at four or fewer differing bits."""
     return simhash.near_duplicates(_table(spark, source_dir, "documents"), shingle_words=4, max_distance=4)
+
+
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's quality measures and whether it is worth keeping."""
+    judged = quality.judge(_table(spark, source_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "quality")
+
+
+def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document once passages of 50 words that an earlier one has are cut."""
+    docs = _table(spark, source_dir, "documents")
+    cut = substrings.remove_repeated_spans(docs.select("doc_id", "text"), span_words=50)
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " "), F.lit(" "))
+    n_kept = F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1)
+    return cut.select("doc_id", (n_kept + F.col("n_words_removed")).cast("long").alias("n_words"),
+                      F.col("n_words_removed").alias("n_removed"), F.sha2(words, 256).alias("kept_sha256"))
