@@ -119,15 +119,18 @@ def repeated_spans(docs: DataFrame, *, span_words: int = 50, anchor_words: int =
     """``(doc, start, windows)``: runs of windows whose words also stand in a document with a smaller id."""
     store = store or TableStore.for_run(docs.sparkSession)
     rows = store.publish("segments", _segment_table(docs, span_words, anchor_words, id_col, text_col))
-    anchors = (rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("words").alias("low"), F.max("words").alias("high"))
-               .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches")))
+    # Aggregates are written before they are joined: a join with a fresh exchange on both sides can split a frequent key.
+    anchors = store.publish("anchors", (
+        rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("words").alias("low"), F.max("words").alias("high"))
+        .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches"))))
     shared = store.publish("shared_segments", rows.join(anchors, "anchor"))
-    first = shared.groupBy("anchor", "words").agg(F.min("doc").alias("first_doc"))
+    first = store.publish("first_segments", shared.groupBy("anchor", "words").agg(F.min("doc").alias("first_doc")))
     placed = store.publish("placed_segments", shared.join(first, ["anchor", "words"]).select(
         "doc", "start", "windows", "branches", (F.col("first_doc") < F.col("doc")).alias("repeats")))
     opened = store.publish("windows", _window_table(docs, placed.where("branches and not repeats"), span_words, id_col, text_col))
-    first_window = (opened.groupBy("window").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-                    .where("first_doc < last_doc").drop("last_doc"))
+    first_window = store.publish("first_windows", (
+        opened.groupBy("window").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+        .where("first_doc < last_doc").drop("last_doc")))
     later = opened.join(first_window, "window").where("first_doc < doc").select("doc", "start", F.lit(1).alias("windows"))
     return placed.where("repeats").select("doc", "start", "windows").unionByName(later)
 
