@@ -1,8 +1,8 @@
 """Text quality by weak supervision, in DataFrame expressions throughout.
 
 Each rule looks at one measure of a text and votes good or bad, or abstains. No labels are needed: expectation
-maximisation over the counts of vote patterns estimates how often each rule casts each vote on good and on bad
-texts, and Bayes' rule turns a text's votes into the probability that it is good.
+maximisation over the counts of vote patterns estimates how often each rule casts each vote on good texts and on
+texts with each kind of defect, and Bayes' rule turns a text's votes into the probability that it is good.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 
-#: Rule: a measure and what it is divided by; the vote is good at or below the first bound, bad above the second, else abstaining.
+#: Rule: a measure and what it is divided by; the vote is good up to the first bound, bad above the second, and
+#: between them the rule abstains. Most rules only know a defect when they see one and never vote good.
 RULES = {
-    "symbols_per_word": ("n_symbols", "n_words", 0.02, 0.1),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.05, 0.3),
-    "repeated_words": ("n_repeat_words", "n_words", 0.05, 0.2),
-    "stuttered_words": ("n_stutters", "n_words", 0.05, 0.2),
-    "capitals_per_letter": ("n_capitals", "word_chars", 0.1, 0.3),
+    "symbols_per_word": ("n_symbols", "n_words", None, 0.1),
+    "repeated_lines": ("n_dup_lines", "n_lines", None, 0.5),
+    "repeated_words": ("n_repeat_words", "n_words", None, 0.3),
+    "stuttered_words": ("n_stutters", "n_words", None, 0.2),
+    "capitals_per_letter": ("n_capitals", "word_chars", None, 0.3),
     "long_words": ("word_chars", "n_words", 9.0, 14.0),
 }
 VOTES = (-1, 0, 1)
@@ -73,52 +74,73 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 def votes() -> dict[str, Column]:
     """Each rule's vote over the measures: 1 good, -1 bad, 0 where it abstains, as for a text without words."""
-    share = F.try_divide
-    return {name: F.when(share(part, whole) <= good, 1).when(share(part, whole) > bad, -1).otherwise(0)
-            for name, (part, whole, good, bad) in RULES.items()}
+    out = {}
+    for name, (part, whole, good, bad) in RULES.items():
+        share = F.try_divide(part, whole)
+        vote = F.when(share > bad, -1)
+        out[name] = (vote if good is None else vote.when(share <= good, 1)).otherwise(0)
+    return out
 
 
 @dataclass(frozen=True)
 class VoteModel:
-    """How good a text is by its rules' votes; ``evidence[rule][vote]`` is the log of good over bad odds."""
+    """What texts are like by their rules' votes: good (first), or with the main defect that one rule is about.
 
-    prior: float
-    evidence: dict[str, dict[int, float]]
+    ``share``: the log of each kind's share of all texts. ``accuracy[kind][rule][vote]``: the log of how often the
+    rule casts this vote on texts of this kind.
+    """
+
+    share: list[float]
+    accuracy: list[dict[str, dict[int, float]]]
 
     def probability(self) -> Column:
         """The probability that a text is good, over its vote columns."""
-        total = F.lit(self.prior)
-        for name, by_vote in self.evidence.items():
-            total = total + F.when(F.col(name) == 1, by_vote[1]).when(F.col(name) == -1, by_vote[-1]).otherwise(by_vote[0])
-        return 1 / (1 + F.exp(-total))
+        likely = []
+        for share, accuracy in zip(self.share, self.accuracy):
+            total = F.lit(share)
+            for rule, log in accuracy.items():
+                total = total + F.when(F.col(rule) == 1, log[1]).when(F.col(rule) == -1, log[-1]).otherwise(log[0])
+            likely.append(total)
+        return 1 / sum((F.exp(x - likely[0]) for x in likely[1:]), F.lit(1.0))
 
 
-def estimate(voted: DataFrame, rounds: int = 200, smoothing: float = 1.0) -> VoteModel:
+def estimate(voted: DataFrame, rounds: int = 200, smoothing: float = 0.5, trust: float = 0.1) -> VoteModel:
     """Fit the vote model on all rows of ``voted``, from the counts of its vote patterns.
 
-    There are at most 3**6 patterns, whatever the number of rows. The first guess takes a text with any bad
-    vote for bad. ``smoothing`` is added to every count, so an empty table gives a model without evidence.
+    There are at most 3**6 patterns, whatever the number of rows. The first guess divides a text among the
+    defects that rules see in it, and takes one without any for good. ``smoothing`` is added to every count, so
+    an empty table gives a model in which votes say nothing. Votes alone can't tell a defect that only one rule
+    sees from that rule's mistakes; ``trust`` settles this for the rules, as if each had also found no fault with
+    further good texts, this share of all.
     """
     names = list(RULES)
+    kinds = range(len(names) + 1)
     patterns = [(tuple(r[:-1]), r[-1]) for r in voted.groupBy(*names).count().collect()]
-    good = [0.05 if -1 in p else 0.95 for p, _ in patterns]
+    guess = []
+    for p, _ in patterns:
+        seen = [float(v == -1) for v in p]
+        guess.append([0.05, *(0.95 * x / sum(seen) for x in seen)] if any(seen) else [0.95, *(0.05 / len(p) for _ in p)])
     for _ in range(rounds):
-        sums = {c: sum(n * (g if c else 1 - g) for g, (_, n) in zip(good, patterns)) for c in (0, 1)}
-        prior = math.log((sums[1] + smoothing) / (sums[0] + smoothing))
-        seen = {(j, v, c): smoothing for j in range(len(names)) for v in VOTES for c in (0, 1)}
-        for g, (p, n) in zip(good, patterns):
-            for j, v in enumerate(p):
-                seen[j, v, 1] += n * g
-                seen[j, v, 0] += n * (1 - g)
-        share = lambda j, v, c: seen[j, v, c] / (sums[c] + len(VOTES) * smoothing)
-        evidence = {name: {v: math.log(share(j, v, 1) / share(j, v, 0)) for v in VOTES} for j, name in enumerate(names)}
-        again = [1 / (1 + math.exp(-max(-500.0, min(500.0, prior + sum(evidence[m][v] for m, v in zip(names, p))))))
-                 for p, _ in patterns]
-        moved = max((abs(a - b) for a, b in zip(good, again)), default=0)
-        good = again
+        size = [sum(n * g[c] for g, (_, n) in zip(guess, patterns)) for c in kinds]
+        share = [math.log((x + smoothing) / (sum(size) + len(kinds) * smoothing)) for x in size]
+        accuracy = []
+        for c in kinds:
+            accuracy.append({})
+            for j, name in enumerate(names):
+                cast = {v: sum(n * g[c] for g, (p, n) in zip(guess, patterns) if p[j] == v) + smoothing for v in VOTES}
+                bad = cast[-1] / (sum(cast.values()) + (0 if c else trust * sum(size)))
+                other = (1 - bad) / (cast[0] + cast[1])
+                accuracy[c][name] = {-1: math.log(bad), 0: math.log(other * cast[0]), 1: math.log(other * cast[1])}
+        again = []
+        for p, _ in patterns:
+            likely = [share[c] + sum(accuracy[c][name][v] for name, v in zip(names, p)) for c in kinds]
+            weight = [math.exp(x - max(likely)) for x in likely]
+            again.append([w / sum(weight) for w in weight])
+        moved = max((abs(a[0] - b[0]) for a, b in zip(guess, again)), default=0)
+        guess = again
         if moved < 1e-6:
             break
-    return VoteModel(prior, evidence)
+    return VoteModel(share, accuracy)
 
 
 def judge(docs: DataFrame, *, min_words: int = 20, max_repeat_percent: int = 30, threshold: float = 0.5,

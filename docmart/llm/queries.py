@@ -6,16 +6,21 @@ texts, spans or files; these jobs reduce them to one comparable row for each doc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm import quality, simhash, substrings
+from docmart.llm import decontaminate, language, quality, simhash, substrings, toxicity, urls
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """Whether a document is kept out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
 def simhash_near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash over four-word shingles and its group at four or fewer differing bits."""
     return simhash.near_duplicates(_table(spark, source_dir, "documents"), shingle_words=4, max_distance=4)
@@ -36,3 +41,36 @@ def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     n_kept = F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1)
     return cut.select("doc_id", (n_kept + F.col("n_words_removed")).cast("long").alias("n_words"),
                       F.col("n_words_removed").alias("n_removed"), F.sha2(words, 256).alias("kept_sha256"))
+
+
+def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    docs = _table(spark, source_dir, "documents")
+    model = language.learn(docs.where(~_held_out()).select("text", "lang"))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", _held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def benchmark_decontamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which benchmark passages every document holds."""
+    return decontaminate.contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+URL_RULES = [urls.HostRule("allow", "com"), urls.HostRule("block", "example.com", "/en/"),
+             urls.HostRule("allow", "www.example.com", "/en/"), urls.HostRule("block", "net", "/es/"),
+             urls.HostRule("block", "net", "/fr/")]
+
+
+def url_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to allow or block every page, by host rules and by what they teach about similar paths."""
+    judged = urls.judge_urls(_table(spark, source_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "blocked_share")
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from the labels of three quarters of them."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, source_dir, "labels").select("doc_id", "toxic").where(~_held_out())
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    return toxicity.score(docs, model).select("doc_id", _held_out().alias("held_out"), "score",
+                                              (F.col("score") >= 0.3).cast("int").alias("predicted"))
