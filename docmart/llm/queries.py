@@ -6,16 +6,23 @@ texts, spans or files; these jobs reduce them to one comparable row for each doc
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm import decontaminate, language, quality, simhash, substrings, toxicity, urls
+from docmart.llm import bpe, decontaminate, language, quality, simhash, substrings, toxicity, urls
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def _tokenizer() -> str:
+    """The word-level tokenizer among the public ones in the folder ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _held_out() -> Column:
     """Whether a document is kept out of training."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
@@ -74,3 +81,11 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.train(docs.join(labels, "doc_id"))
     return toxicity.score(docs, model).select("doc_id", _held_out().alias("held_out"), "score",
                                               (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text decoded from them."""
+    coded = bpe.encode(_table(spark, source_dir, "documents"), _tokenizer())
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
