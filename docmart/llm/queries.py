@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm import bpe, decontaminate, language, quality, simhash, substrings, toxicity, urls
+from docmart.llm import bpe, decontaminate, language, quality, simhash, substrings, token_store, toxicity, urls
+from docmart.sources.store import TableStore
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -89,3 +90,10 @@ def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document's ids stand in the corpus's token files, with a checksum of the ids read back."""
+    folder = TableStore.for_run(spark).table_dir("tokens")
+    shards = token_store.write_tokens(_table(spark, source_dir, "documents"), _tokenizer(), folder, end_id=1)
+    return token_store.read_tokens(shards, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
