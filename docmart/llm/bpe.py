@@ -10,6 +10,7 @@ import heapq
 import json
 import os
 import re
+import struct
 import tempfile
 import unicodedata
 from collections import Counter
@@ -30,8 +31,8 @@ from docmart.llm.lexicon import Lexicon, compile_lexicon
 #: The four ASCII separators are white space to Python, but not to tokenizers.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _SPACE = re.compile(f"[^\\S{_SEPARATORS}]+")
-#: Words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words that a worker remembers before it starts afresh.
+REMEMBERED = 700_000
 
 
 def split_words(text: str) -> list[str]:
@@ -66,13 +67,17 @@ class WordPieces:
             self.tokens[i] = token
         letters = _byte_letters()
         self.inner, self.last = [vocabulary[c] for c in letters], [vocabulary[c + suffix] for c in letters]
-        self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        self.ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(model["merges"])}
+        self.merged = [vocabulary[a + b] for a, b in model["merges"]]
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        self._mark = os.path.commonprefix(list(self.special))
 
     def pieces(self, word: str) -> list[str]:
         """A white-space-free word's normalised parts; special tokens stand as they are."""
+        if word.isascii() and word.isalpha():
+            return [word.lower()]
         out = []
-        for i, part in enumerate(self._special.split(word) if self.special else [word]):
+        for i, part in enumerate(self._special.split(word) if self.special and self._mark in word else [word]):
             if i % 2:
                 out.append(part)
             elif part:
@@ -84,26 +89,38 @@ class WordPieces:
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of a piece: the neighbouring pair of lowest rank is merged first, from the left."""
         ids = [*(self.inner[b] for b in piece[:-1]), self.last[piece[-1]]]
+        if len(ids) > 64:
+            return self._merge_long(ids)
+        rank, none = self.ranks.get, len(self.merged)
+        ranks = [rank(p, none) for p in zip(ids, ids[1:])]
+        while ranks and (least := min(ranks)) < none:
+            i = ranks.index(least)
+            ids[i:i + 2] = [self.merged[least]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((ids[i - 1], ids[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank((ids[i], ids[i + 1]), none)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a heap, for pieces of any length; a token that was merged away becomes -1."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        merges = self.merges
-        heap = [(merges[p][0], i) for i, p in enumerate(zip(ids, ids[1:])) if p in merges]
+        ranks = self.ranks
+        heap = [(ranks[p], i) for i, p in enumerate(zip(ids, ids[1:])) if p in ranks]
         heapq.heapify(heap)
         while heap:
             rank, i = heapq.heappop(heap)
             j = after[i]
-            if ids[i] < 0 or j >= len(ids):
+            if ids[i] < 0 or j >= len(ids) or ranks.get((ids[i], ids[j])) != rank:
                 continue
-            found = merges.get((ids[i], ids[j]))
-            if not found or found[0] != rank:
-                continue
-            ids[i], ids[j] = found[1], -1
+            ids[i], ids[j] = self.merged[rank], -1
             after[i] = k = after[j]
             if k < len(ids):
                 before[k] = i
-                if (new := merges.get((ids[i], ids[k]))):
-                    heapq.heappush(heap, (new[0], i))
-            if before[i] >= 0 and (new := merges.get((ids[before[i]], ids[i]))):
-                heapq.heappush(heap, (new[0], before[i]))
+            for left, right in ((i, k), (before[i], i)):
+                if left >= 0 and right < len(ids) and (new := ranks.get((ids[left], ids[right]))) is not None:
+                    heapq.heappush(heap, (new, left))
         return [i for i in ids if i >= 0]
 
 
@@ -112,34 +129,45 @@ def _rules(path: str) -> WordPieces:
     return WordPieces(path)
 
 
-class Encoder(dict):
-    """Token ids of words as packed 32-bit numbers, remembered while a task runs."""
+class Encoder:
+    """Encodes texts word by word and remembers the words' token ids, packed as 32-bit numbers."""
 
     def __init__(self, rules: WordPieces, lexicon: Lexicon | None = None) -> None:
-        super().__init__()
-        self.rules, self.lexicon, self.pieces = rules, lexicon, {}
-
-    def _piece(self, piece: str) -> bytes:
-        if piece in self.rules.special:
-            return np.array([self.rules.special[piece]], "<u4").tobytes()
-        data = piece.encode("utf-8", "surrogatepass")
-        found = self.lexicon.get(data) if self.lexicon else None
-        return np.array(self.rules.merge(data) if found is None else found, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-            self.pieces.clear()
-        parts = []
-        for piece in self.rules.pieces(word):
-            if piece not in self.pieces:
-                self.pieces[piece] = self._piece(piece)
-            parts.append(self.pieces[piece])
-        self[word] = found = b"".join(parts)
-        return found
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, split_words(text))), "<u4")
+        self.rules, self.lexicon = rules, lexicon
+        self._words: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        split = {w: self.rules.pieces(w) for w in words}
+        new = [p for p in {p for parts in split.values() for p in parts} if p not in self._pieces]
+        data = [p.encode("utf-8", "surrogatepass") for p in new]
+        found = self.lexicon.find(data) if self.lexicon else [None] * len(data)
+        for piece, raw, ids in zip(new, data, found):
+            if piece in self.rules.special:
+                ids = struct.pack("<I", self.rules.special[piece])
+            elif ids is None:
+                merged = self.rules.merge(raw)
+                ids = struct.pack(f"<{len(merged)}I", *merged)
+            self._pieces[piece] = ids
+        piece = self._pieces.__getitem__
+        for word, parts in split.items():
+            self._words[word] = piece(parts[0]) if len(parts) == 1 else b"".join(map(piece, parts))
+
+    def encode(self, given: list[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        split = [split_words(t) for t in given]
+        every = set().union(*split)
+        new = every.difference(self._words)
+        if len(self._words) + len(new) > REMEMBERED:
+            self._words, self._pieces, new = {}, {}, every
+        self._learn(new)
+        return [np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<u4") for words in split]
+
+
+@lru_cache(maxsize=1)
+def _encoder(rules_path: str, lexicon_path: str) -> Encoder:
+    """A worker process keeps what it has learnt from one task to the next."""
+    return Encoder(_rules(rules_path), Lexicon(lexicon_path))
 
 
 def frequent_words(docs: DataFrame, rules_path: str, *, words: int, text_col: str = "text") -> list[str]:
@@ -192,10 +220,10 @@ def encode(docs: DataFrame, tokenizer_path: str, *, lexicon_words: int = 50_000,
     lexicon, tokenizer = _sent_file(docs, path), _sent_file(docs, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(_rules(SparkFiles.get(tokenizer)), Lexicon(SparkFiles.get(lexicon)))
+        encoder = _encoder(SparkFiles.get(tokenizer), SparkFiles.get(lexicon))
         token = encoder.rules.tokens.__getitem__
         for b in small_batches(batches, text_col, 4 << 20):
-            ids = [encoder.encode(t) for t in texts(b, text_col)]
+            ids = encoder.encode(texts(b, text_col))
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = pa.array(np.concatenate(ids).astype(np.int32))
             decoded = pa.array([" ".join(map(token, x.tolist())) for x in ids], pa.string())

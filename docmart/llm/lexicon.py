@@ -96,22 +96,36 @@ class Lexicon:
     def __init__(self, path: str) -> None:
         with open(path, "rb") as f:
             self._data = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
-        numbers = memoryview(self._data)
-        sizes = numbers[:24].cast("I").tolist()
         at, parts = 24, []
-        for size in sizes:
-            parts.append(numbers[at:at + 4 * size].cast("I"))
+        for size in np.frombuffer(self._data, "<u4", 6).tolist():
+            parts.append(np.frombuffer(self._data, "<u4", size, at))
             at += 4 * size
-        self._first, self._final, self._target, self._skip, self._end, self._ids = parts
-        self._labels = at
-
-    def get(self, word: bytes) -> list[int] | None:
-        """The token ids of a word, or None if the lexicon doesn't have it."""
-        state, number, base = 0, 0, self._labels
-        for i in range(len(word)):
-            edge = self._data.find(word[i:i + 1], base + self._first[state], base + self._first[state + 1]) - base
-            if edge < 0:
-                return None
-            number += self._skip[edge]
-            state = self._target[edge]
-        return self._ids[self._end[number]:self._end[number + 1]].tolist() if self._final[state] else None
+        first, self._final, self._target, self._skip, self._end, _ = parts
+        self._ids_at = at - 4 * len(parts[-1])
+        labels = np.frombuffer(self._data, np.uint8, len(self._target), at)
+        # Edges are in order of state and label, so a sorted search finds them.
+        self._edges = np.repeat(np.arange(len(self._final)), np.diff(first)) * 256 + labels
+
+    def find(self, words: list[bytes]) -> list[bytes | None]:
+        """Each word's token ids as packed 32-bit numbers, or None; all words are walked together."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        text = np.frombuffer(b"".join(words), np.uint8)
+        begins = np.cumsum(sizes) - sizes
+        state, number = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        walking, depth = np.flatnonzero(sizes), 0
+        lost = np.zeros(len(words), bool)
+        while len(walking):
+            key = state[walking] * 256 + text[begins[walking] + depth]
+            edge = np.searchsorted(self._edges, key)
+            there = edge < len(self._edges)
+            there[there] = self._edges[edge[there]] == key[there]
+            lost[walking[~there]] = True
+            walking, edge, depth = walking[there], edge[there], depth + 1
+            number[walking] += self._skip[edge]
+            state[walking] = self._target[edge]
+            walking = walking[sizes[walking] > depth]
+        known = ~lost & (self._final[state] == 1)
+        number = np.where(known, number, 0)
+        last = len(self._end) - 1
+        a, b = (self._ids_at + 4 * self._end[np.minimum(number + i, last)].astype(np.int64) for i in (0, 1))
+        return [self._data[i:j] if k else None for i, j, k in zip(a.tolist(), b.tolist(), known.tolist())]

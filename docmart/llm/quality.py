@@ -104,7 +104,7 @@ class VoteModel:
         return 1 / sum((F.exp(x - likely[0]) for x in likely[1:]), F.lit(1.0))
 
 
-def estimate(voted: DataFrame, rounds: int = 200, smoothing: float = 0.5, trust: float = 0.1) -> VoteModel:
+def estimate(voted: DataFrame, rounds: int = 200, smoothing: float = 0.001, trust: float = 0.2) -> VoteModel:
     """Fit the vote model on all rows of ``voted``, from the counts of its vote patterns.
 
     There are at most 3**6 patterns, whatever the number of rows. The first guess divides a text among the
@@ -119,7 +119,7 @@ def estimate(voted: DataFrame, rounds: int = 200, smoothing: float = 0.5, trust:
     guess = []
     for p, _ in patterns:
         seen = [float(v == -1) for v in p]
-        guess.append([0.05, *(0.95 * x / sum(seen) for x in seen)] if any(seen) else [0.95, *(0.05 / len(p) for _ in p)])
+        guess.append([0.05, *(0.95 * x / sum(seen) for x in seen)] if any(seen) else [0.999, *(0.001 / len(p) for _ in p)])
     for _ in range(rounds):
         size = [sum(n * g[c] for g, (_, n) in zip(guess, patterns)) for c in kinds]
         share = [math.log((x + smoothing) / (sum(size) + len(kinds) * smoothing)) for x in size]

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -42,10 +43,10 @@ def test_lexicon_holds_its_words_and_shares_endings(tmp_path):
              for c in ("", "ing", "ings")}
     states = compile_lexicon(words.items(), str(tmp_path / "words.bin"))
     lexicon = Lexicon(str(tmp_path / "words.bin"))
-    assert {w: lexicon.get(w) for w in words} == words
-    assert all(lexicon.get(w) is None for w in (b"", b"d", b"doin", b"doingx", b"x", b"und"))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in lexicon.find(list(words))] == list(words.values())
+    assert lexicon.find([b"", b"d", b"doin", b"doingx", b"x", b"und", b"zzz"]) == [None] * 7 and lexicon.find([]) == []
     assert states < 25
-    assert compile_lexicon([], str(tmp_path / "none.bin")) == 1 and Lexicon(str(tmp_path / "none.bin")).get(b"a") is None
+    assert compile_lexicon([], str(tmp_path / "none.bin")) == 1 and Lexicon(str(tmp_path / "none.bin")).find([b"a", b""]) == [None, None]
 
 
 def test_forgetting_changes_nothing(monkeypatch):
@@ -53,4 +54,5 @@ def test_forgetting_changes_nothing(monkeypatch):
 
     monkeypatch.setattr(bpe, "REMEMBERED", 3)
     encoder, plain = Encoder(WordPieces(PATH)), Tokenizer.from_file(PATH)
-    assert encoder.encode("one two three four one two five").tolist() == plain.encode("one two three four one two five", add_special_tokens=False).ids
+    texts = ["one two three four", "one two five", "one six"]
+    assert [encoder.encode([t])[0].tolist() for t in texts] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
