@@ -13,11 +13,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart.llm.arrow import texts
-from docmart.llm.sampling import labelled_sample
+from docmart.llm.sampling import label_counts, labelled_sample
 
 #: Texts are compressed in pieces of this many bytes, so that a long text can't replace the dictionary by its own start.
 PIECE = 4096
@@ -57,15 +56,15 @@ class LanguageModel:
         return sum(np.array([len(c.compress(text[i:i + PIECE])) for c in tools]) for i in range(0, len(text), PIECE))
 
 
-def learn(labelled: DataFrame, *, lang_col: str = "lang", text_col: str = "text", per_language: int = 100,
+def learn(docs: DataFrame, *, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", per_language: int = 100,
           dictionary_bytes: int = 1 << 16, max_chars: int = 4000) -> LanguageModel:
     """Dictionaries of at most ``dictionary_bytes`` from at most ``per_language`` texts of each language.
 
     ``max_chars`` bounds what one text adds to its dictionary. Rows without language or text teach nothing.
     """
-    common = labelled.where(F.col(lang_col).isNotNull()).groupBy(lang_col).count()
-    parts: dict[str, list[bytes]] = {r[0]: [] for r in common.orderBy(F.desc("count"), lang_col).collect()}
-    for lang, text in labelled_sample(labelled, lang_col, text_col, per_label=per_language, max_chars=max_chars):
+    parts: dict[str, list[bytes]] = {lang: [] for lang in label_counts(docs, lang_col)}
+    for lang, text in labelled_sample(docs, docs, label_col=lang_col, known=list(parts), per_label=per_language,
+                                      max_chars=max_chars, id_col=id_col, text_col=text_col):
         parts[lang].append(_letters(text))
     # Zstandard refuses content under eight bytes.
     return LanguageModel({lang: b"\n".join(p)[:dictionary_bytes].ljust(8) for lang, p in parts.items() if p})

@@ -54,7 +54,7 @@ def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, learnt from three quarters of them."""
     docs = _table(spark, source_dir, "documents")
-    model = language.learn(docs.where(~_held_out()).select("text", "lang"))
+    model = language.learn(docs.where(~_held_out()).select("doc_id", "text", "lang"))
     found = language.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", _held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
 
@@ -79,7 +79,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely every document is toxic, learnt from the labels of three quarters of them."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     labels = _table(spark, source_dir, "labels").select("doc_id", "toxic").where(~_held_out())
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     return toxicity.score(docs, model).select("doc_id", _held_out().alias("held_out"), "score",
                                               (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

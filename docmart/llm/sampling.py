@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, label: str, text: str, *, per_label: int, max_chars: int) -> list[tuple]:
-    """``(label, text)`` of at most ``per_label`` rows for each label, up to ``max_chars`` characters of each.
+def label_counts(labels: DataFrame, label_col: str) -> dict:
+    """Rows of each label, the most frequent label first; NULL is none."""
+    counts = labels.where(F.col(label_col).isNotNull()).groupBy(label_col).count()
+    return {r[0]: r[1] for r in counts.orderBy(F.desc("count"), label_col).collect()}
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, *, label_col: str, known: list, per_label: int, max_chars: int,
+                    id_col: str = "doc_id", text_col: str = "text") -> list[tuple]:
+    """``(label, text)`` of at most ``per_label`` documents for each known label, up to ``max_chars`` characters of each.
 
-    Rows are chosen by a hash of their text, so the sample is spread over the table and the same each time.
-    Spark keeps only the first rows of each label in every task before it shuffles. Rows without label or
-    text are left out.
+    The ids are chosen first, by their hash, so the sample is spread over the table and the same each time. Only
+    these few are sent to the texts; no text is shuffled. Documents without text are left out.
     """
-    known = rows.select(F.col(label).alias("label"), F.col(text).alias("text")).where("label is not null and text != ''")
-    hashed = known.select("label", F.substring("text", 1, max_chars).alias("text"), F.xxhash64("text").alias("h"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy("h"))
-    chosen = hashed.withColumn("place", place).where(F.col("place") <= per_label)
-    return [(r.label, r.text) for r in chosen.orderBy("label", "place").collect()]
+    chosen = [labels.where(F.col(label_col) == label).select(id_col, F.col(label_col).alias("label"))
+              .orderBy(F.xxhash64(id_col), id_col).limit(per_label) for label in known]
+    if not chosen:
+        return []
+    ids = reduce(DataFrame.unionByName, chosen)
+    found = docs.select(id_col, F.col(text_col).alias("text")).where("text != ''").join(F.broadcast(ids), id_col)
+    return sorted((r.label, r.text) for r in found.select("label", F.substring("text", 1, max_chars).alias("text")).collect())

@@ -12,11 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart.llm.arrow import texts
-from docmart.llm.sampling import labelled_sample
+from docmart.llm.sampling import label_counts, labelled_sample
 
 SLOTS = 1 << 20
 SIZES = (3, 4, 5)
@@ -51,17 +50,18 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[ngrams(text)].sum(), -500, 500))))
 
 
-def train(labelled: DataFrame, *, label_col: str = "toxic", text_col: str = "text", per_label: int = 3000,
-          max_chars: int = 8000, min_chi2: float = 15.0, penalty: float = 1e-4, steps: int = 300) -> ToxicityModel:
-    """Fit on at most ``per_label`` texts labelled 1 and as many labelled 0, up to ``max_chars`` characters of each.
+def train(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
+          per_label: int = 3000, max_chars: int = 8000, min_chi2: float = 15.0, penalty: float = 1e-4, steps: int = 300) -> ToxicityModel:
+    """Fit on at most ``per_label`` texts that ``labels(id_col, label_col)`` labels 1 and as many labelled 0, up to ``max_chars`` characters of each.
 
     N-grams that go with the label by chance (chi-squared under ``min_chi2``) are left out. The share of label 1 among all labelled
     rows sets the bias. Without texts of both labels every score is that share, or 0 if there is no label.
     """
-    counts = {r[0]: r[1] for r in labelled.where(F.col(label_col).isin(0, 1)).groupBy(label_col).count().collect()}
+    counts = {label: n for label, n in label_counts(labels, label_col).items() if label in (0, 1)}
     rate = counts.get(1, 0) / max(1, sum(counts.values()))
     odds = float(np.log(max(rate, 1e-9) / max(1 - rate, 1e-9)))
-    sample = labelled_sample(labelled.where(F.col(label_col).isin(0, 1)), label_col, text_col, per_label=per_label, max_chars=max_chars)
+    sample = labelled_sample(docs, labels, label_col=label_col, known=sorted(counts), per_label=per_label, max_chars=max_chars,
+                             id_col=id_col, text_col=text_col)
     y = np.array([int(label) for label, _ in sample])
     if len(set(y.tolist())) < 2:
         return ToxicityModel(np.zeros(SLOTS, np.float32), odds)
