@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from docmart.functions.ids import as_col
 
-DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT_DATE = r"^[0-9]{8}$"
-# ISO date-time: date, 'T' or space, hours:minutes[:seconds[.fraction]], optional Z or +-HH:MM.
+# \A and \z stand for the very start and end; $ would also match before a final newline.
+DATE_ONLY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COMPACT_DATE = r"\A[0-9]{8}\z"
+# ISO date-time: date, 'T' or space, hours:minutes[:seconds[.fraction]], optional Z, +-HH, +-HHMM or +-HH:MM.
 ISO_DATETIME = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
-TIME_OF_DAY = r"^[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$"
+ZONE_SUFFIX = r":[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+TIME_OF_DAY = r"\A[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?\z"
 
 
 def parse_timestamp(c) -> Column:

@@ -1,9 +1,7 @@
-"""Embedded typed-attribute arrays: exploding them into child rows, pivoting them back to columns."""
+"""Embedded typed-attribute arrays: exploding them into child rows, picking the latest."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,18 +38,20 @@ def explode_attributes(copies: DataFrame, parent_key: str = "_id", parent_alias:
     return latest_copy(rows, [parent_alias, "pos"], order, columns)
 
 
-def pick_latest(value: Column, when: Column, rank: Column) -> Column:
-    """The ``value`` of the row with the greatest ``rank`` among rows where ``when`` holds."""
-    return F.max_by(value, F.when(when, rank))
+def latest_attributes(copies: DataFrame, order: str = "extraido_en") -> DataFrame:
+    """Entry attributes keyed by entry and own id (``#`` and the position where they have none).
 
+    Type, detail and date are those of the latest copy that has the attribute, and of its last element if it
+    lists one twice; ``cargado_en`` is the order of the first. Nothing that a later copy lacks goes.
+    """
+    elements = copies.select(F.col("_id").alias("avance_id"), order, F.posexplode("metadatos").alias("pos", "e")).where("e is not null")
+    newest = F.max_by(F.struct(F.col("e.tipo").alias("tipometadato_id"), F.col("e.detalle").alias("detalle"),
+                               date_from_prefix(F.col("e.fecha")).alias("fecha")), F.struct(order, "pos"))
+    clave = F.coalesce(F.col("e._id"), F.concat(F.lit("#"), F.col("pos").cast("string")))
+    return elements.groupBy("avance_id", clave.alias("clave")).agg(newest.alias("_n"), F.min(order).alias("cargado_en")).select(
+        "avance_id", "clave", "_n.tipometadato_id", "_n.detalle", "_n.fecha", "cargado_en")
 
-def pivot_attributes(attrs: DataFrame, key: str, name_col: str, rank: Column,
-                     columns: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Named attributes as per-key columns in one aggregation.
 
-    ``columns`` maps output column to ``(attribute name, value column)``; among
-    several attributes of that name the one with the greatest ``rank`` wins.
-    """
-    aggs = [pick_latest(F.col(val), F.col(name_col) == F.lit(name), rank).alias(out)
-            for out, (name, val) in columns.items()]
-    return attrs.groupBy(key).agg(*aggs)
+def pick_latest(value: Column, when: Column, rank: Column) -> Column:
+    """The ``value`` of the row with the greatest ``rank`` among rows where ``when`` holds."""
+    return F.max_by(value, F.when(when, rank))

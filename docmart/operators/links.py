@@ -9,25 +9,26 @@ from docmart.functions.ids import id_pieces, is_multi_id, is_single_id
 
 
 def list_pairs(requests: DataFrame, list_col: str, request_key: str = "_id") -> DataFrame:
-    """Distinct ``(person_id, request_id, pieces)`` for each piece of each request's list.
+    """Distinct ``(person_id, request_id, multi)`` for each piece of each request's list.
 
-    Pieces are split on commas, untrimmed, empty pieces dropped; ``pieces``
-    is the number of pieces of the request's list.
+    Pieces are split on commas, untrimmed, empty pieces dropped; ``multi``
+    says whether the request's list contains a comma.
     """
-    p = requests.select(F.col(request_key).alias("request_id"), id_pieces(list_col).alias("_pieces"))
-    return (p.select("request_id", F.size("_pieces").alias("pieces"), F.explode("_pieces").alias("person_id"))
+    p = requests.select(F.col(request_key).alias("request_id"), is_multi_id(list_col).alias("multi"),
+                        id_pieces(list_col).alias("_pieces"))
+    return (p.select("request_id", "multi", F.explode("_pieces").alias("person_id"))
             .dropDuplicates(["person_id", "request_id"]))
 
 
 def choose_request(pairs: DataFrame) -> DataFrame:
     """Per person, the request the linking rule picks.
 
-    Lists of two or more pieces win over single-piece lists, then the
+    Lists that contain a comma win over those that don't, then the
     greatest request id. One aggregation, partially combined before the
     shuffle, so a person named by very many requests costs no more than
     any other.
     """
-    rank = F.struct((F.col("pieces") >= 2).alias("multi"), F.col("request_id"))
+    rank = F.struct("multi", "request_id")
     # Pairs are distinct, so a plain count is the number of distinct requests.
     return pairs.groupBy("person_id").agg(F.max_by("request_id", rank).alias("request_id"),
                                           F.count(F.lit(1)).alias("requests"))

@@ -125,10 +125,3 @@ def gated_labels(df: DataFrame, gate_dim: DataFrame, gate_on: str, gate_label: s
     second = F.when(hit, F.col("_s_label")) if gated else F.col("_s_label")
     kept = [F.col(c) for c in df.columns if c not in (gate_label, second_label)]
     return j.select(*kept, F.when(hit, F.col("_g_label")).alias(gate_label), second.alias(second_label))
-
-
-def orphaned_rows(child: DataFrame, column: str, parent: DataFrame, parent_key: str = "_id") -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``column`` matches no ``parent`` key (what a cascading reload would break)."""
-    keys = parent.select(F.col(parent_key).alias("_parent_key"))
-    probe = child.where(F.col(column).isNotNull())
-    return probe.join(keys, probe[column] == keys["_parent_key"], "left_anti")

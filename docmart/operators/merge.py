@@ -4,15 +4,12 @@ Parquet tables cannot be updated in place, so every merge here returns the
 next state as a DataFrame; the caller publishes it. Folds over the copies of
 one key are written as aggregations (map-side partial aggregation, then a
 shuffle on the key) and joins against per-key summaries, never as a window
-over all copies of a key. When the number of copies is known, keys holding a
-large share of them meet their per-key values through a broadcast of a
-provably small table instead of a shuffle on the key, so no such key lands in
-one task.
+over all copies of a key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +19,11 @@ from docmart.functions.ids import as_col
 
 MODES = ("changed", "null_safe", "newer")
 
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
 
 
 def _row(columns: Sequence[str]) -> Column:
@@ -45,44 +47,8 @@ def latest_copy(copies: DataFrame, key, order: str, columns: Sequence[str]) -> D
     return agg.select("_r.*")
 
 
-def first_copy(copies: DataFrame, key, order: str, columns: Sequence[str]) -> DataFrame:
-    """One row per key: the copy with the smallest ``order``."""
-    keys = _keys(key)
-    agg = copies.groupBy(*keys).agg(F.min_by(_row(columns), F.col(order)).alias("_r"))
-    return agg.select("_r.*")
-
-
-# Keys holding more than total_rows / MAX_HOT_KEYS copies are joined to their
-# per-key values by broadcast; there can be at most MAX_HOT_KEYS of them.
-MAX_HOT_KEYS = 100_000
-MIN_HOT_ROWS = 10_000
-
-
-def _attach(copies: DataFrame, per_key: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
-    """Inner join of copies with one row of per-key values, splitting hot keys off.
-
-    Copies of ``hot`` keys meet a broadcast of those keys' values where they
-    lie, so a key holding a large share of all copies is never shuffled into
-    one task; the other copies take a shuffle join on the key.
-    """
-    if hot is None:
-        return copies.join(per_key, keys)
-    hot_values = F.broadcast(per_key.join(F.broadcast(hot), keys, "left_semi"))
-    hot_part = copies.join(hot_values, keys)
-    cold_part = copies.join(F.broadcast(hot), keys, "left_anti").join(per_key, keys)
-    return hot_part.unionByName(cold_part)
-
-
-def _hot_threshold(total_rows: int | None, max_hot_keys: int, min_hot_rows: int) -> int | None:
-    """Copies per key above which a key is hot; None when the total is unknown."""
-    if total_rows is None:
-        return None
-    return max(-(-total_rows // max_hot_keys), min_hot_rows)
-
-
 def fold_copies(copies: DataFrame, key, order: str, version: str, columns: Sequence[str],
-                mode: str = "changed", total_rows: int | None = None, max_hot_keys: int = MAX_HOT_KEYS,
-                min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+                mode: str = "changed", keep: Keep = _as_is) -> DataFrame:
     """Final state after applying every copy of each key in ``order``, with a version guard.
 
     The first copy inserts the row. A later copy replaces the whole row when
@@ -96,73 +62,56 @@ def fold_copies(copies: DataFrame, key, order: str, version: str, columns: Seque
     Copies with equal ``order`` must be identical. ``columns`` lists the
     output columns and must include the key and the version.
 
-    With ``total_rows`` (the number of copies, or an upper bound) keys holding
-    more than ``max(total_rows / max_hot_keys, min_hot_rows)`` copies are
-    hot: fewer than ``max_hot_keys`` keys can pass that bound, so their
-    per-key values are broadcast and their copies are not shuffled by key.
+    Which copy survives is found from keys, versions and orders alone. Whole
+    rows are read once, to fetch that copy by key and order, so a key holding
+    a large share of all copies is spread over many tasks. ``keep`` may store
+    the summary of each key's versions and return it read back; the copies are
+    then read three times in all, and otherwise five.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     keys = _keys(key)
-    row = _row(columns)
-    v = F.col(version)
-    ts = F.col(order)
+    narrow = copies.select(*keys, F.col(version).alias("_v"), F.col(order).alias("_t"))
+    v, first, last = F.col("_v"), F.col("_from"), F.col("_to")
+    versions = keep(narrow.groupBy(*keys, "_v").agg(F.min("_t").alias("_from"), F.max("_t").alias("_to")))
+    counts = F.lit(True) if mode == "null_safe" else v.isNotNull()
+    # A version that only ever grows ends on its greatest value; otherwise the last one that could pass the guard stays.
+    final = F.max_by(v, F.when(counts, v if mode == "newer" else last))
+    per_key = versions.groupBy(*keys).agg(final.alias("_final"), F.min(first).alias("_first"), F.min_by(v, first).alias("_first_v"))
+    # A first copy without a version can't be replaced, unless NULL counts as a value.
+    frozen = F.lit(False) if mode == "null_safe" else F.col("_first_v").isNull()
     if mode == "newer":
-        # The state only ever moves to a strictly greater version, so it ends on
-        # the earliest copy carrying the greatest version, unless the first copy
-        # has none (then nothing can replace it).
-        rank = F.struct(v, -_as_order(ts))
-        agg = copies.groupBy(*keys).agg(F.min_by(row, ts).alias("_first"), F.max_by(row, rank).alias("_best"))
-        pick = F.when(F.col("_first")[version].isNull(), F.col("_first")).otherwise(F.col("_best"))
-        return agg.select(pick.alias("_r")).select("_r.*")
-
-    # After each copy the stored version equals the last version that could
-    # pass the guard, so the final row is the first copy of the trailing run of
-    # copies sharing the final version ``_V``: the earliest such copy after the
-    # last copy ``_L`` whose version differs.
-    if mode == "changed":
-        final_version = F.max_by(v, F.when(v.isNotNull(), ts))
-    else:
-        final_version = F.max_by(v, ts)
-    summary = copies.groupBy(*keys).agg(F.min_by(row, ts).alias("_first"), final_version.alias("_V"),
-                                        F.count(F.lit(1)).alias("_n"))
-    threshold = _hot_threshold(total_rows, max_hot_keys, min_hot_rows)
-    hot = None if threshold is None else summary.where(F.col("_n") > threshold).select(*keys)
-
-    def same(x: Column) -> Column:
-        return (v == x) if mode == "changed" else v.eqNullSafe(x)
-
-    def differs(x: Column) -> Column:
-        return (v.isNotNull() & (v != x)) if mode == "changed" else ~v.eqNullSafe(x)
-
-    with_v = _attach(copies, summary.select(*keys, "_V"), keys, hot)
-    last_change = with_v.groupBy(*keys).agg(F.max(F.when(differs(F.col("_V")), ts)).alias("_L"))
-    bounds = summary.select(*keys, "_V").join(last_change, keys)
-    in_run = _attach(copies, bounds, keys, hot).where(
-        same(F.col("_V")) & (F.col("_L").isNull() | (ts > F.col("_L"))))
-    run_start = in_run.groupBy(*keys).agg(F.min_by(row, ts).alias("_run"))
-    out = summary.join(run_start, keys, "left")
-    if mode == "changed":
-        pick = F.when(F.col("_first")[version].isNull(), F.col("_first")).otherwise(F.col("_run"))
+        start = versions.select(*keys, v.alias("_final"), first.alias("_start"))
     else:
-        pick = F.coalesce(F.col("_run"), F.col("_first"))
-    return out.select(pick.alias("_r")).select("_r.*")
+        # The row was last written by the earliest copy of the final version after all copies of other versions.
+        others = (versions.join(per_key.select(*keys, "_final"), keys).where(counts & ~v.eqNullSafe(F.col("_final")))
+                  .groupBy(*keys).agg(F.max(last).alias("_until")))
+        wanted = per_key.join(others, keys, "left").select(
+            *(F.col(k).alias(f"_w_{k}") for k in keys), F.col("_final").alias("_w_v"), "_until")
+        matched = [*(F.col(k) == F.col(f"_w_{k}") for k in keys), F.col("_v").eqNullSafe(F.col("_w_v"))]
+        start = (narrow.join(wanted, matched).where(F.col("_until").isNull() | (F.col("_t") > F.col("_until")))
+                 .groupBy(*keys).agg(F.min("_t").alias("_start")))
+    joined = per_key.join(start, [*keys, "_final"] if mode == "newer" else keys, "left")
+    chosen = joined.select(*(F.col(k).alias(f"_w_{k}") for k in keys),
+                           F.when(frozen, F.col("_first")).otherwise(F.col("_start")).alias("_at"))
+    rows = copies.select(*columns, F.col(order).alias("_order_"))
+    found = [*(F.col(k) == F.col(f"_w_{k}") for k in keys), F.col("_order_") == F.col("_at")]
+    return rows.join(chosen, found, "left_semi").dropDuplicates([*keys, "_order_"]).drop("_order_")
 
 
 def upsert_if_changed(target: DataFrame, source: DataFrame, key: str, version: str, order: str,
-                      mode: str = "changed", total_rows: int | None = None) -> DataFrame:
+                      mode: str = "changed", keep: Keep = _as_is) -> DataFrame:
     """Merge a batch of copies into a stored table with the version guard.
 
     The stored row acts as the earliest copy of its key; the batch's copies
     follow in ``order``. Keys only in the target are kept, keys only in the
     batch are inserted, nothing is deleted. Columns are the target's.
-    ``total_rows`` bounds the stored plus incoming rows (see :func:`fold_copies`).
     """
     columns = target.columns
     floor = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
     stored = target.withColumn("_order", floor)
     incoming = source.select(*columns, F.col(order).alias("_order"))
-    return fold_copies(stored.unionByName(incoming), key, "_order", version, columns, mode, total_rows=total_rows)
+    return fold_copies(stored.unionByName(incoming), key, "_order", version, columns, mode, keep)
 
 
 def upsert_by_key(target: DataFrame, source: DataFrame, key, columns: Sequence[str] | None = None,
@@ -316,7 +265,7 @@ def change_log(copies: DataFrame, key: str, order: str, version: str, bucket: st
     distinct = copies.select(key, order, version).dropDuplicates([key, order]).withColumn("_micros", micros)
     slice_no = F.floor(F.col("_micros") / F.lit(BUCKET_MICROS[bucket])).cast("long")
     hot = hot_keys(copies.select(key), key, min_rows=hot_rows)
-    if hot is None:
+    if hot.isEmpty():
         distinct = distinct.withColumn("_bucket", slice_no)
     else:
         quantiles = [i / pieces for i in range(1, pieces)]

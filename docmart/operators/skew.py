@@ -1,74 +1,59 @@
 """Joins that stay spread over many tasks when one key holds a large share of the rows.
 
-A join whose two sides both hold many rows per key produces, for each key,
-the product of its rows. A shuffle join computes each key's product in one
-task, so a key holding a third of all rows makes that task the whole job.
-Here such keys are found first, with one bounded aggregation, and their
-product is cut into pieces: the rows of one side are spread over ``salts``
-buckets by a deterministic hash, and the rows of the other side are copied
-into every bucket. Other keys join as usual.
+A join whose two sides both hold many rows of a key makes the product of them. A shuffle join computes it in one
+task, however large. Here the keys with the largest products are found first, from counts alone. Both sides of such
+a key are cut into parts by a hash, and every part of one side meets every part of the other in a task of its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
-SALTS = 64
+#: Rows that one task may make of one key.
+PIECE_ROWS = 10_000_000
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_ROWS, max_keys: int = MAX_HOT_KEYS) -> DataFrame | None:
-    """Keys holding more than ``min_rows`` rows of ``df``, as a small DataFrame; None when there are none.
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_ROWS, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """The keys that hold more than ``min_rows`` rows and more than one row in ``max_keys``.
 
-    The per-key counts are an aggregation with map-side combining. At most
-    ``max_keys`` keys are taken back (a bounded result); when more keys
-    qualify, the function returns None and the caller's plain join is left to
-    adaptive skew handling.
+    Fewer than ``max_keys`` keys can pass the second bound, so the result is small at any size of ``df``.
     """
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > min_rows).select(key))
-    found = counts.limit(max_keys + 1).collect()
-    if not found or len(found) > max_keys:
-        return None
-    schema = df.select(key).schema
-    return df.sparkSession.createDataFrame([tuple(r) for r in found], schema)
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    bound = max(min_rows, df.count() // max_keys)
+    found = counts.where(F.col("_n") > bound).select(key).collect()
+    return df.sparkSession.createDataFrame([tuple(r) for r in found], df.select(key).schema)
 
 
-def spread_join(copied: DataFrame, spread: DataFrame, key: str, spread_by: Sequence[str],
-                hot: DataFrame | None, salts: int = SALTS, copied_hot: DataFrame | None = None,
-                copied_by: Sequence[str] = ()) -> DataFrame:
-    """Inner join on ``key`` whose hot keys are computed in ``salts`` pieces.
+def product_join(left: DataFrame, right: DataFrame, key: str, left_by: Sequence[str], right_by: Sequence[str], *,
+                 left_keys: DataFrame | None = None, right_keys: DataFrame | None = None,
+                 piece_rows: int = PIECE_ROWS, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Inner join on ``key`` in which no task makes much more than ``piece_rows`` rows of one key.
 
-    For ``hot`` keys, rows of ``spread`` go to one bucket chosen by a hash of
-    ``spread_by`` (deterministic, so a retried task rebuilds the same rows)
-    and rows of ``copied`` are copied into every bucket. For ``copied_hot``
-    keys (those where ``copied`` holds the many rows) the roles swap, hashing
-    ``copied_by``; a key in both lists follows ``hot``. Each (key, bucket)
-    pair then meets exactly once, so the result equals the plain join.
+    A key is cut if its product is over ``piece_rows`` and over one part in ``max_keys`` of all products; fewer than
+    ``max_keys`` keys can be, so their list is broadcast. The number of parts grows with the product. Rows go to
+    parts by a hash of ``left_by`` and ``right_by``, so a repeated task makes the same rows. ``left_keys`` and
+    ``right_keys`` may give the sides' keys more cheaply than the sides themselves.
     """
-    if hot is None and copied_hot is None:
-        return copied.join(spread, key)
-    parts = []
-    if hot is not None:
-        parts.append(hot.select(key, F.lit(1).alias("_mode")))
-    if copied_hot is not None:
-        parts.append(copied_hot.select(key, F.lit(2).alias("_mode")))
-    modes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    flags = F.broadcast(modes.groupBy(key).agg(F.min("_mode").alias("_mode")))
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
-
-    def salted(df: DataFrame, copy_mode: int, by: Sequence[str]) -> DataFrame:
-        df = df.join(flags, key, "left")
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in by]), F.lit(salts)).cast("int") if by else F.lit(0)
-        choice = (F.when(F.col("_mode") == copy_mode, every)
-                  .when(F.col("_mode").isNotNull(), F.array(bucket))
-                  .otherwise(F.array(F.lit(0))))
-        return df.withColumn("_salt", F.explode(choice)).drop("_mode")
-
-    left = salted(copied, 1, copied_by)
-    right = salted(spread, 2, spread_by)
-    return left.join(right, [key, "_salt"]).drop("_salt")
+    count = lambda df, name: df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    sizes = count(left if left_keys is None else left_keys, "_l").join(count(right if right_keys is None else right_keys, "_r"), key)
+    made = F.col("_l").cast("double") * F.col("_r")
+    total = sizes.agg(F.sum(made)).first()[0] or 0.0
+    side = math.sqrt(piece_rows)
+    parts = lambda n: F.ceil(F.col(n) / side).cast("int")
+    hot = F.broadcast(sizes.where(made > max(total / max_keys, piece_rows)).select(key, parts("_l").alias("_a"), parts("_r").alias("_b")))
+
+    def cut(df: DataFrame, own: str, other: str, by: Sequence[str], names: tuple[str, str]) -> DataFrame:
+        def part(n: str) -> Column:
+            return F.coalesce(F.pmod(F.xxhash64(*by), F.col(n)).cast("int"), F.lit(0))
+
+        every = F.coalesce(F.sequence(F.lit(0), F.col(other) - 1), F.array(F.lit(0)))
+        return df.join(hot, key, "left").select(*df.columns, part(own).alias(names[0]), F.explode(every).alias(names[1]))
+
+    return cut(left, "_a", "_b", left_by, ("_i", "_j")).join(
+        cut(right, "_b", "_a", right_by, ("_j", "_i")), [key, "_i", "_j"]).drop("_i", "_j")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.operators.attributes import pick_latest
 from docmart.operators.lookup import lookup
-from docmart.operators.skew import HOT_ROWS, SALTS, hot_keys, spread_join
+from docmart.operators.skew import PIECE_ROWS, product_join
 from docmart.plans.enrichment import Lookups
 from docmart.specs import BenefitsParams, InterventionsParams
 
@@ -23,26 +25,28 @@ BENEFIT_COLUMNS = ["solicitud_id", "tipo_de_pedido", "pedido", "tipo_resultado",
                    "fecha_spb", "numero_acta"]
 
 
-def named_attributes(entries: DataFrame, attributes: DataFrame, lk: Lookups) -> DataFrame:
-    """Entry attributes with the attribute-type name and the entry's request, author and date."""
-    types = lk.side(lk.tipometadatos.select(F.col("_id").alias("_t_id"), F.col("nombre").alias("tipo_nombre")),
-                    "tipometadatos")
+def named_attributes(entries: DataFrame, attributes: DataFrame, lk: Lookups, wanted: Column) -> DataFrame:
+    """Entry attributes of the wanted types, with the type's name and the entry's request, author and date.
+
+    ``wanted`` is a condition on ``tipo_nombre``. It picks the few attribute types first, so that only their
+    attributes are shuffled to meet the entries.
+    """
+    types = lk.side(lk.tipometadatos.select(F.col("_id").alias("tipometadato_id"), F.col("nombre").alias("tipo_nombre"))
+                    .where(wanted), "tipometadatos")
     e = entries.select(F.col("_id").alias("avance_id"), "solicitud_id", F.col("usuario_id").alias("avance_usuario"),
                        F.col("fecha").alias("avance_fecha"))
-    a = attributes.join(e, "avance_id")
-    return a.join(types, a["tipometadato_id"] == types["_t_id"], "left").drop("_t_id")
+    return attributes.join(types, "tipometadato_id").join(e, "avance_id")
 
 
 def mart_affected(enriched: DataFrame, affected: DataFrame, entries: DataFrame, attributes: DataFrame,
-                  lk: Lookups, hot_rows: int = HOT_ROWS, salts: int = SALTS) -> DataFrame:
+                  lk: Lookups, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Each linked person crossed with the request's entries and their attributes, plus request labels.
 
     Duplicates are kept: the grain is person x entry x attribute, with one
     row of NULL entry (attribute) columns when a request (entry) has none.
     The persons-entries product is an inner join plus an anti-join for
-    entry-less requests. Requests with more than ``hot_rows`` entries or
-    linked persons have their product computed in ``salts`` pieces (see
-    :func:`docmart.operators.skew.spread_join`).
+    entry-less requests. Requests whose product is over ``piece_rows`` are
+    computed in several tasks (see :func:`docmart.operators.skew.product_join`).
     """
     req = enriched.select(
         F.col("_id").alias("id_solicitud"), "fecha", "hora", "fechaIngreso", F.col("estado").alias("ultimo_estado"),
@@ -61,11 +65,9 @@ def mart_affected(enriched: DataFrame, affected: DataFrame, entries: DataFrame,
     attrs = lookup(attributes.select("avance_id", "tipometadato_id", F.col("detalle").alias("metadato")),
                    types, "tipometadato_id", {"tipo_metadato": "nombre"})
     ent_attr = ent.join(attrs.drop("tipometadato_id"), "avance_id", "left").where(F.col("id_solicitud").isNotNull())
-    # Hot requests are found from the entries' request column alone (one narrow aggregation).
-    hot = hot_keys(entries.select(F.col("solicitud_id").alias("id_solicitud")), "id_solicitud", min_rows=hot_rows)
-    crowded = hot_keys(people.select("id_solicitud"), "id_solicitud", min_rows=hot_rows)
-    with_entries = spread_join(pr, ent_attr, "id_solicitud", ["avance_id", "tipo_metadato", "metadato"], hot, salts,
-                               copied_hot=crowded, copied_by=["id_afectada"])
+    with_entries = product_join(
+        pr, ent_attr, "id_solicitud", ["id_afectada"], ["avance_id", "tipo_metadato", "metadato"], piece_rows=piece_rows,
+        left_keys=people.select("id_solicitud"), right_keys=entries.select(F.col("solicitud_id").alias("id_solicitud")))
     requests_with_entries = ent_attr.select("id_solicitud").distinct()
     without_entries = pr.join(requests_with_entries, "id_solicitud", "left_anti")
     return with_entries.select(*AFFECTED_COLUMNS).unionByName(without_entries, allowMissingColumns=True) \
@@ -81,7 +83,7 @@ def mart_interventions(enriched: DataFrame, entries: DataFrame, attributes: Data
     intake = scoped.select("id_solicitud", F.col("usuario_id").alias("id_usuario"),
                            F.col("fechaIngreso").alias("fecha"), F.lit(params.intake_label).alias("tipo_intervencion"),
                            F.lit(None).cast("string").alias("detalle"), "tipo", "subtipo")
-    named = named_attributes(entries, attributes, lk).where(F.col("tipo_nombre").isin(*params.attribute_types))
+    named = named_attributes(entries, attributes, lk, F.col("tipo_nombre").isin(*params.attribute_types))
     follow = named.join(scoped.select("id_solicitud", "tipo", "subtipo"),
                         named["solicitud_id"] == scoped["id_solicitud"])
     is_report = F.col("tipo_nombre") == F.lit(params.report_type)
@@ -97,16 +99,20 @@ def mart_interventions(enriched: DataFrame, entries: DataFrame, attributes: Data
 
 
 def mart_benefits(enriched: DataFrame, entries: DataFrame, attributes: DataFrame, lk: Lookups,
-                  params: BenefitsParams = BenefitsParams()) -> DataFrame:
+                  params: BenefitsParams = BenefitsParams(),
+                  keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
     """One row per requested benefit of the scoped requests, with its outcome and record data.
 
     Aggregates before joining: distinct benefits per request, outcomes
     grouped by request and attribute name, and the record attributes pivoted
-    per request in one aggregation.
+    per request in one aggregation. All three start from the same attributes;
+    ``keep`` may store those under a name, so that they are joined only once.
     """
     scoped = enriched.where(F.col("parent_area").isin(*params.parent_areas)).select(
         F.col("_id").alias("solicitud_id"))
-    named = named_attributes(entries, attributes, lk).join(scoped, "solicitud_id", "left_semi")
+    records = (params.record_date, params.exit_date, params.record_number)
+    used = F.col("tipo_nombre").isin(params.request_type, *records) | F.col("tipo_nombre").startswith(params.outcome_prefix)
+    named = keep(named_attributes(entries, attributes, lk, used).join(scoped, "solicitud_id", "left_semi"), "beneficios_atributos")
     benefits = (named.where(F.col("tipo_nombre") == F.lit(params.request_type))
                 .select("solicitud_id", F.col("detalle").alias("pedido")).distinct())
     outcomes = (named.where(F.col("tipo_nombre").startswith(params.outcome_prefix))
@@ -117,7 +123,7 @@ def mart_benefits(enriched: DataFrame, entries: DataFrame, attributes: DataFrame
     paired = b.join(outcomes, (F.col("solicitud_id") == F.col("_o_solicitud"))
                     & (F.col("_wanted") == F.col("tipo_resultado")), "left")
     rank = F.struct(F.col("avance_fecha"), F.col("avance_id"), F.col("pos"))
-    record = named.where(F.col("tipo_nombre").isin(params.record_date, params.exit_date, params.record_number)) \
+    record = named.where(F.col("tipo_nombre").isin(*records)) \
         .groupBy("solicitud_id").agg(
             pick_latest(F.col("fecha"), F.col("tipo_nombre") == F.lit(params.record_date), rank).alias("fecha_acta"),
             pick_latest(F.col("fecha"), F.col("tipo_nombre") == F.lit(params.exit_date), rank).alias("fecha_spb"),

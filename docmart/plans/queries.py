@@ -13,14 +13,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmart.operators.attributes import latest_attributes
 from docmart.operators.links import backlink_limited as _backlink_limited
 from docmart.operators.links import multi_id_rows
-from docmart.operators.merge import change_log, upsert_documents
-from docmart.plans import reports
+from docmart.operators.merge import change_log, upsert_columns, upsert_documents
+from docmart.operators.normalize import coerce_audit_timestamps
+from docmart.plans import reports, upkeep
 from docmart.plans.enrichment import LABEL_COLUMNS
 from docmart.plans.warehouse import Warehouse
 from docmart.sources.files import export_jsonl, read_json_snapshot, scan_documents as _scan_documents
-from docmart.sources.files import collection_path, snapshot_json as _snapshot_json
+from docmart.sources.files import collection_path, null_sentinels, scan_parquet_prefix, split_json_lines
+from docmart.sources.files import scan_schema_drift as _scan_schema_drift, snapshot_json as _snapshot_json
+from docmart.sources.store import TableStore
 from docmart.specs import DIMENSIONS, FACT_COLLECTIONS, LOOKUP_COLLECTIONS, RAW_SCHEMAS, TABLES
 
 
@@ -93,7 +97,7 @@ def snapshot_json(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for name in LOOKUP_COLLECTIONS:
         original = wh.raw(name)
-        path = f"{wh.store.table_dir('snapshots/' + name)}/v={len(parts)}"
+        path = wh.store.new_version(f"snapshots/{name}")
         _snapshot_json(original, path)
         back = read_json_snapshot(spark, path, RAW_SCHEMAS[name])
         cols = original.columns
@@ -159,7 +163,7 @@ def merge_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     an absent field reads as NULL, so a field counts as present when it is
     non-NULL.
     """
-    raw = _wh(spark, source_dir).raw("peticions").drop("metadatos")
+    raw = _wh(spark, source_dir).raw("peticions")
     first_night = raw.groupBy("_id").agg(F.min(F.to_date("extraido_en")).alias("_night"))
     tagged = raw.join(first_night, "_id").withColumn("_first", F.to_date("extraido_en") == F.col("_night"))
     cols = [c for c in raw.columns]
@@ -193,7 +197,7 @@ def export_multi_id_lists(spark: SparkSession, source_dir: str) -> DataFrame:
         multi_id_rows(req, "responsables_ids", "responsable"))
     for field, table in (("afectadas_ids", "afectada"), ("responsables_ids", "responsable")):
         part = rows.where(F.col("campo") == field)
-        export_jsonl(part, f"{wh.store.table_dir('export/' + table)}/v=0", field, table, value_col="ids")
+        export_jsonl(part, wh.store.new_version(f"export/{table}"), field, table, value_col="ids")
     return rows
 
 
@@ -366,23 +370,28 @@ def dimension_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- streaming --------------------------------------------------------------------------
 
-def _stream(spark: SparkSession, source_dir: str, collection: str) -> DataFrame:
+def _stream(spark: SparkSession, source_dir: str, collection: str, store: TableStore | None) -> DataFrame:
     from docmart.plans.staging import FLATTEN
     from docmart.streaming.incremental import stream_load
-    wh = _wh(spark, source_dir)
-    return stream_load(spark, source_dir, RAW_SCHEMAS[collection], FLATTEN[collection], TABLES[collection],
-                       wh.store, wh.store.table_dir(f"_checkpoints/{collection}"),
-                       file_glob=f"{collection}.parquet")
+    store = store or TableStore.for_run(spark)
+    return stream_load(spark, collection_path(source_dir, collection), RAW_SCHEMAS[collection], FLATTEN[collection],
+                       TABLES[collection], store, store.table_dir(f"_checkpoints/{collection}"))
+
 
+def load_incremental(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Stream staged request copies into the requests table with a checkpoint; equals the batch load.
 
-def load_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream staged request copies into the requests table with a checkpoint; equals the batch load."""
-    return _stream(spark, source_dir, "peticions")
+    Given the store of an earlier call, it resumes there: only files that have come since are read.
+    """
+    return _stream(spark, source_dir, "peticions", store)
 
 
-def stream_progress_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream staged progress-entry copies into the entries table with a checkpoint; latest copy wins."""
-    return _stream(spark, source_dir, "avances")
+def stream_progress_entries(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Stream staged progress-entry copies into the entries table with a checkpoint; latest copy wins.
+
+    Given the store of an earlier call, it resumes there, as :func:`load_incremental` does.
+    """
+    return _stream(spark, source_dir, "avances", store)
 
 
 # -- data quality -------------------------------------------------------------------------
@@ -396,3 +405,92 @@ def requests_without_entries(spark: SparkSession, source_dir: str) -> DataFrame:
 def shared_case_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Case numbers used by more than one current request."""
     return reports.shared_case_numbers(_wh(spark, source_dir).current("peticions"))
+
+
+def match_affected_persons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Affected persons that were probably recorded more than once, graded by how well they match."""
+    wh = _wh(spark, source_dir)
+    return upkeep.match_persons(wh.current("personaafectadas"), wh.store)
+
+
+# -- histories, replays and upkeep ----------------------------------------------------------
+
+def status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each request's statuses in turn, from when to when, from its progress entries."""
+    wh = _wh(spark, source_dir)
+    statuses = wh.lookup_table("catalogos").where("coleccion = 'avanceestados'")
+    return upkeep.status_periods(wh.current("avances"), statuses)
+
+
+def area_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests and affected persons of every area and of all areas below it."""
+    wh = _wh(spark, source_dir)
+    return upkeep.area_rollup(wh.current("peticions"), wh.lookup_table("areas"), wh.area_ancestry())
+
+
+def reload_lookup_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload the status lookup and empty every table that refers to it; rows before and after."""
+    wh = _wh(spark, source_dir)
+    for collection in FACT_COLLECTIONS:
+        wh.current(collection)
+    wh.attributes("avances")
+    wh.attributes("peticions")
+    fresh = wh.dimension("avanceestados")
+    names = {"avanceestados": "dim/avanceestados", **{t: t for t in upkeep.REFERENCES}}
+    before = {t: wh.store.read(n).count() for t, n in names.items()}
+    upkeep.reload_table(wh.store, names["avanceestados"], "avanceestados", fresh, cascade=True)
+    rows = [(t, before[t], wh.store.read(n).count()) for t, n in names.items()]
+    return spark.createDataFrame(rows, "tabla string, filas_antes bigint, filas_despues bigint")
+
+
+def set_single_person_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The only affected and only responsible person of each request, kept on the requests table."""
+    wh = _wh(spark, source_dir)
+    copies, spec = wh.staged("peticions"), TABLES["peticions"]
+    single = upkeep.single_person_ids(copies, change_log(copies, spec.key, spec.order_col, spec.version_col))
+    table = wh.store.publish(spec.table, wh.current("peticions").join(single, "_id", "left"))
+    return table.select("_id", "afectada_id_single", "responsable_id_single")
+
+
+def upsert_attribute_columns(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Entry attributes by their own id: type, detail and date follow the latest copy, the load time stays.
+
+    Given the store of an earlier call, the copies are merged into the attributes it holds.
+    """
+    store, table = store or TableStore.for_run(spark), "atributos"
+    fresh = latest_attributes(_wh(spark, source_dir).raw("avances"))
+    if store.exists(table):
+        fresh = upsert_columns(store.read(table), fresh, ["avance_id", "clave"], ["tipometadato_id", "detalle", "fecha"])
+    return store.publish(table, fresh)
+
+
+def clean_text_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An export in which missing values and timestamps became text, cleaned and written to the stage."""
+    raw = spark.read.parquet(collection_path(source_dir, "afectadas_texto"))
+    cleaned = coerce_audit_timestamps(null_sentinels(raw))
+    return TableStore.for_run(spark).publish("stage/afectadas_texto", cleaned)
+
+
+def read_stage_in_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All staged progress entries in order of arrival, numbered without gaps."""
+    wh = _wh(spark, source_dir)
+    schema = wh.staged("avances").schema
+    staged = scan_parquet_prefix(spark, wh.store.current_path("stage/avances"), schema)
+    return upkeep.number_rows(staged, wh.store, ["extraido_en", "_id"])
+
+
+def scan_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Affected persons from two writers, one of which inferred numbers and ordered columns its own way."""
+    files = [collection_path(source_dir, name) for name in ("personaafectadas", "afectadas_numeros")]
+    return _scan_schema_drift(spark, files, RAW_SCHEMAS["personaafectadas"])
+
+
+def quarantine_bad_json_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of a JSON Lines export that load, and those set aside, counted."""
+    lines = spark.read.parquet(collection_path(source_dir, "lineas_exportadas"))
+    fields = "_id string, afectadas_ids string, responsables_ids string, tabla string"
+    good, bad = split_json_lines(lines, "texto", fields)
+    store = TableStore.for_run(spark)
+    loaded, aside = store.publish("lineas", good), store.publish("lineas_apartadas", bad)
+    count = lambda df, name: df.agg(F.count(F.lit(1)).alias("lineas")).select(F.lit(name).alias("estado"), "lineas")
+    return count(loaded, "cargada").unionByName(count(aside, "rechazada"))

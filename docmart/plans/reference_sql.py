@@ -14,11 +14,11 @@ from __future__ import annotations
 def parse_ts(x: str) -> str:
     """Raw date text to a UTC timestamp, NULL when it does not parse."""
     iso = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?"
-           r"(Z|[+-][0-9]{2}:?[0-9]{2})?")
-    zone = f"regexp_extract({x}, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', 1)"
+           r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?")
+    zone = f"regexp_extract({x}, ':[0-9.:]+(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$', 1)"
     minutes = (f"(CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE "
                f"(CASE WHEN left({zone}, 1) = '-' THEN -1 ELSE 1 END) * "
-               f"(CAST(substr({zone}, 2, 2) AS INTEGER) * 60 + CAST(substr(replace({zone}, ':', ''), 4, 2) AS INTEGER)) END)")
+               f"(CAST(substr({zone}, 2, 2) AS INTEGER) * 60 + coalesce(try_cast(substr(replace({zone}, ':', ''), 4, 2) AS INTEGER), 0)) END)")
     local = f"try_cast(replace(regexp_extract({x}, '^([0-9-]+[T ][0-9:.]+)', 1), 'T', ' ') AS TIMESTAMP)"
     return (f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN try_strptime({x}, '%Y-%m-%d') "
@@ -220,7 +220,7 @@ FROM cur_affected"""
 
 PIECES = """pieces_{f} AS (
   SELECT DISTINCT r._id AS request_id, p.piece AS person_id,
-    len(list_filter(string_split(r.{f}, ','), lambda x: x <> '')) AS n
+    (CASE WHEN contains(r.{f}, ',') THEN 2 ELSE 1 END) AS n
   FROM cur_requests r, unnest(list_filter(string_split(r.{f}, ','), lambda x: x <> '')) AS p(piece)),
 chosen_{f} AS (
   SELECT person_id, request_id, requests FROM (
@@ -542,9 +542,66 @@ FROM enriched r LEFT JOIN (
 GROUP BY r.area"""
 
 
+MATCH_AFFECTED_PERSONS_SQL = with_ctes(STAGED_AFFECTED, CURRENT_AFFECTED) + """,
+p AS (SELECT _id, nullif(lower(trim(identificacion)), '') AS d, nullif(lower(trim(nombre)), '') AS n,
+  nullif(lower(trim(apellido)), '') AS a FROM cur_affected),
+pairs AS (SELECT x._id, y._id AS other, coalesce(x.d = y.d, false) AS doc, coalesce(x.n = y.n AND x.a = y.a, false) AS nom
+  FROM p x JOIN p y ON x._id <> y._id AND (x.d = y.d OR (x.n = y.n AND x.a = y.a))),
+graded AS (SELECT _id, other, CASE WHEN doc AND nom THEN 1 WHEN doc THEN 2 ELSE 3 END AS g FROM pairs),
+best AS (SELECT _id, min(g) AS g FROM graded GROUP BY _id)
+SELECT _id, CASE g WHEN 1 THEN 'cien' WHEN 2 THEN 'alta' ELSE 'baja' END AS nivel, count(*) AS coincidencias, min(other) AS candidata
+FROM graded JOIN best USING (_id, g) GROUP BY _id, g"""
+
+STATUS_HISTORY_SQL = with_ctes(STAGED_ENTRIES, CURRENT_ENTRIES) + """,
+e AS (SELECT solicitud_id, _id, estado, fecha,
+    row_number() OVER (PARTITION BY solicitud_id ORDER BY fecha, _id)
+    - row_number() OVER (PARTITION BY solicitud_id, estado ORDER BY fecha, _id) AS island
+  FROM cur_entries WHERE solicitud_id IS NOT NULL AND estado IS NOT NULL AND fecha IS NOT NULL),
+p AS (SELECT solicitud_id, estado AS estado_id, min(fecha) AS desde, min((fecha, _id)) AS k, count(*) AS avances
+  FROM e GROUP BY solicitud_id, estado, island),
+q AS (SELECT *, CAST(row_number() OVER w AS INTEGER) AS orden, lead(desde) OVER w AS hasta FROM p
+  WINDOW w AS (PARTITION BY solicitud_id ORDER BY k))
+SELECT solicitud_id, orden, estado_id, c.nombre AS estado, desde, hasta,
+  date_diff('microsecond', desde, hasta) / 86400000000.0 AS dias, avances
+FROM q LEFT JOIN (SELECT _id, nombre FROM catalogos WHERE coleccion = 'avanceestados') c ON c._id = q.estado_id"""
+
+READ_STAGE_IN_ORDER_SQL = with_ctes(STAGED_ENTRIES) + """
+SELECT row_number() OVER (ORDER BY extraido_en, _id) AS posicion, * FROM staged_entries"""
+
+CLEAN_TEXT_EXPORT_SQL = f"""
+SELECT _id, {parse_ts('createdAt')} AS createdAt, {parse_ts('updatedAt')} AS updatedAt,
+  {', '.join(f"CASE WHEN {c} NOT IN ('NaT', 'NaN') THEN {c} END AS {c}"
+             for c in ('tipoIdentificacionId', 'identificacion', 'nombre', 'apellido'))}, domicilio, extraido_en
+FROM afectadas_texto"""
+
+UPSERT_ATTRIBUTE_COLUMNS_SQL = f"""
+WITH copies AS (SELECT DISTINCT ON (_id, extraido_en) _id, extraido_en, metadatos FROM avances),
+e AS (SELECT _id AS avance_id, extraido_en, i AS pos, metadatos[i] AS m
+  FROM copies, unnest(range(1, len(metadatos) + 1)) AS r(i) WHERE metadatos[i] IS NOT NULL),
+k AS (SELECT avance_id, coalesce(m._id, '#' || (pos - 1)) AS clave, m.tipo AS tipometadato_id, m.detalle AS detalle,
+    {attr_date('m.fecha')} AS fecha, min(extraido_en) OVER (PARTITION BY avance_id, coalesce(m._id, '#' || (pos - 1))) AS cargado_en,
+    row_number() OVER (PARTITION BY avance_id, coalesce(m._id, '#' || (pos - 1)) ORDER BY extraido_en DESC, pos DESC) AS n
+  FROM e)
+SELECT avance_id, clave, tipometadato_id, detalle, fecha, cargado_en FROM k WHERE n = 1"""
+
+AREA_ROLLUP_SQL = "WITH RECURSIVE " + AREA_WALK + ", anc AS (" + AREA_ANCESTRY_SQL.split(AREA_WALK)[1] + """),
+""" + f"{STAGED_REQUESTS}, {CURRENT_REQUESTS}" + """,
+up AS (SELECT r._id, r.afectadas_ids, anc.ancestro_id FROM cur_requests r JOIN anc ON anc._id = r.area_id)
+SELECT a._id, a.nombre, (SELECT count(*) FROM cur_requests r WHERE r.area_id = a._id) AS propias,
+  (SELECT count(*) FROM up WHERE ancestro_id = a._id) AS total,
+  (SELECT count(DISTINCT p) FROM up, unnest(string_split(afectadas_ids, ',')) AS u(p) WHERE ancestro_id = a._id AND p <> '') AS personas
+FROM areas a"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
+        "match_affected_persons": MATCH_AFFECTED_PERSONS_SQL,
+        "status_history": STATUS_HISTORY_SQL,
+        "read_stage_in_order": READ_STAGE_IN_ORDER_SQL,
+        "clean_text_export": CLEAN_TEXT_EXPORT_SQL,
+        "upsert_attribute_columns": UPSERT_ATTRIBUTE_COLUMNS_SQL,
+        "area_rollup": AREA_ROLLUP_SQL,
         "stage_requests": STAGE_REQUESTS_SQL,
         "stage_progress_entries": STAGE_PROGRESS_ENTRIES_SQL,
         "stage_affected_persons": STAGE_AFFECTED_PERSONS_SQL,

@@ -121,15 +121,11 @@ class Warehouse:
         def build():
             copies = self.staged(collection)
             stored = self.store.read(spec.table) if self.store.exists(spec.table) else None
+            keep = lambda versions: self.store.publish(f"_scratch/{spec.table}_versions", versions)
             if spec.version_col and stored is not None:
-                # The stored row count comes from file footers; with the staged count
-                # observed at the write it bounds the rows of every key.
-                total = stored.count() + self.rows_staged[collection]
-                merged = upsert_if_changed(stored, copies, spec.key, spec.version_col, spec.order_col,
-                                           total_rows=total)
+                merged = upsert_if_changed(stored, copies, spec.key, spec.version_col, spec.order_col, keep=keep)
             elif spec.version_col:
-                merged = fold_copies(copies, spec.key, spec.order_col, spec.version_col, spec.columns,
-                                     total_rows=self.rows_staged[collection])
+                merged = fold_copies(copies, spec.key, spec.order_col, spec.version_col, spec.columns, keep=keep)
             elif stored is not None:
                 merged = upsert_by_key(stored, copies, spec.key, order=spec.order_col)
             else:
@@ -209,7 +205,8 @@ class Warehouse:
     def mart_benefits(self) -> DataFrame:
         def build():
             df = marts.mart_benefits(self.enriched(), self.current("avances"), self.attributes("avances"),
-                                     self.lookups, self.benefits_params)
+                                     self.lookups, self.benefits_params,
+                                     lambda part, name: self.store.publish(f"_scratch/{name}", part))
             return self.store.publish("beneficios_af", df)
         return self._once("beneficios_af", build)
 

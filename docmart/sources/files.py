@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,17 +75,21 @@ def scan_parquet_prefix(spark: SparkSession, prefix: str, schema: T.StructType,
     return df
 
 
+def _conformed(c: Column, have: T.DataType, want: T.DataType) -> Column:
+    """``c`` in the wanted type; fields of a struct are matched by name, and missing ones are NULL."""
+    if isinstance(have, T.StructType) and isinstance(want, T.StructType):
+        fields = {f.name: f.dataType for f in have.fields}
+        built = F.struct(*((_conformed(c[f.name], fields[f.name], f.dataType) if f.name in fields
+                            else F.lit(None).cast(f.dataType)).alias(f.name) for f in want.fields))
+        return F.when(c.isNotNull(), built)
+    return c if have == want else c.try_cast(want)
+
+
 def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Keep the declared columns in order, cast to the declared type; missing ones become NULL."""
     present = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
-    for f in schema.fields:
-        if f.name in present:
-            c = F.col(f"`{f.name}`")
-            cols.append((c if present[f.name] == f.dataType else c.try_cast(f.dataType)).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*((_conformed(F.col(f"`{f.name}`"), present[f.name], f.dataType) if f.name in present
+                        else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields))
 
 
 def null_sentinels(df: DataFrame, sentinels: Sequence[str] = ("NaT", "NaN")) -> DataFrame:
@@ -120,24 +126,41 @@ def scan_schema_drift(spark: SparkSession, files: Sequence[str], schema: T.Struc
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the files whose Parquet footer can be read."""
+    for b in batches:
+        good = []
+        for path, content in zip(b.column("archivo").to_pylist(), b.column("content").to_pylist()):
+            try:
+                pq.read_metadata(pa.BufferReader(content))
+                good.append(path)
+            except (pa.ArrowInvalid, OSError):
+                continue
+        yield pa.RecordBatch.from_pydict({"archivo": pa.array(good, pa.string())})
+
+
 def scan_skip_bad_files(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Load a staged folder, skipping corrupt files, and report per file what was loaded.
 
-    Returns ``(rows, report)``. ``report`` has one row per ``*.parquet`` file
-    of the folder: ``archivo``, ``filas`` (rows loaded from it) and
-    ``omitido`` (true when no row could be read), found by joining a listing
-    of the folder with the files the rows came from.
+    Returns ``(rows, report)``. ``report`` has one row per ``*.parquet`` file of the folder: ``archivo``,
+    ``filas`` (rows loaded from it), ``filas_archivo`` (rows that its footer declares; NULL if it can't be read)
+    and ``omitido`` (true when the file, or the part of it after some damage, was skipped).
     """
     rows = (spark.read.schema(schema).option("ignoreCorruptFiles", "true")
             .option("pathGlobFilter", "*.parquet").parquet(folder)
             .withColumn("_file", F.col("_metadata.file_path")))
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
-               .select(F.col("path").alias("archivo")))
-    per_file = rows.groupBy(F.col("_file").alias("archivo")).agg(F.count(F.lit(1)).alias("filas"))
-    report = (listing.join(per_file, "archivo", "left")
-              .select("archivo", F.coalesce("filas", F.lit(0)).alias("filas"),
-                      F.col("filas").isNull().alias("omitido")))
-    return rows.drop("_file"), report
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder).withColumnRenamed("path", "archivo")
+    # Comparing a hash of all columns makes the scan decode them; a plain count would trust the footers.
+    decoded = F.xxhash64(*(F.col(f"`{c}`") for c in schema.names)) >= F.lit(-2**63)
+    loaded = rows.groupBy(F.col("_file").alias("archivo")).agg(F.count_if(decoded).alias("filas"))
+    declared = rows.groupBy(F.col("_file").alias("archivo")).agg(F.count(F.lit(1)).alias("filas_archivo"))
+    # Only files that gave no row are opened to tell an empty one from a damaged one.
+    silent = files.join(declared, "archivo", "left_anti").select("archivo", "content")
+    empty = silent.mapInArrow(_readable, "archivo string").select("archivo", F.lit(0).cast("long").alias("vacio"))
+    report = (files.select("archivo").join(loaded, "archivo", "left").join(declared, "archivo", "left").join(empty, "archivo", "left")
+              .select("archivo", F.coalesce("filas", F.lit(0)).alias("filas"), F.coalesce("filas_archivo", "vacio").alias("filas_archivo")))
+    return rows.drop("_file"), report.withColumn(
+        "omitido", F.col("filas_archivo").isNull() | (F.col("filas") < F.col("filas_archivo")))
 
 
 def snapshot_json(df: DataFrame, path: str) -> None:
@@ -175,7 +198,16 @@ def read_jsonl_lenient(spark: SparkSession, path: str, schema: T.StructType,
     return good, rejected
 
 
-def count_rows_by(df: DataFrame, name: str, by: Column, alias: str) -> DataFrame:
-    """Rows per value of ``by`` for one collection, as ``(coleccion, <alias>, filas)``."""
-    return (df.groupBy(by.alias(alias)).agg(F.count(F.lit(1)).alias("filas"))
-            .select(F.lit(name).alias("coleccion"), alias, "filas"))
+def split_json_lines(lines: DataFrame, text_col: str, fields: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose text is exactly one JSON object, with its fields in place of the text, and all other rows.
+
+    Each text is parsed as the only element of a list, so a second object after the first makes the line bad.
+    """
+    text = F.trim(F.coalesce(text_col, F.lit("")))
+    options = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StructType.fromDDL(fields)), options)
+    rows = lines.withColumn("_parsed", parsed)
+    ok = F.coalesce(text.startswith("{") & (F.size("_parsed") == 1) & F.get("_parsed", 0).isNotNull(), F.lit(False))
+    rest = [c for c in lines.columns if c != text_col]
+    good = rows.where(ok).select(*rest, F.get("_parsed", 0).alias("_o")).select(*rest, "_o.*")
+    return good, rows.where(~ok).select(*lines.columns)

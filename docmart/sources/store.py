@@ -18,7 +18,8 @@ from docmart.session import store_root
 
 
 def _version_id() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}-" + uuid.uuid4().hex[:8]
+    now = time.time_ns()
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}-" + uuid.uuid4().hex[:8]
 
 
 class TableStore:
@@ -61,6 +62,10 @@ class TableStore:
         found = self.versions(name)
         return found[-1] if found else None
 
+    def new_version(self, name: str) -> str:
+        """A folder for the next state of ``name``, for writers that don't go through :meth:`publish`."""
+        return f"{self.table_dir(name)}/v={_version_id()}"
+
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
@@ -76,7 +81,7 @@ class TableStore:
     def publish(self, name: str, df: DataFrame, *, max_records_per_file: int | None = None,
                 compression: str = "snappy", sort_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next state of ``name`` and return that state read back."""
-        path = f"{self.table_dir(name)}/v={_version_id()}"
+        path = self.new_version(name)
         if sort_by:
             df = df.sortWithinPartitions(*sort_by)
         writer = df.write.mode("errorifexists").option("compression", compression)

@@ -6,9 +6,13 @@ each micro-batch with ``foreachBatch``:
 1. the batch's flattened copies are appended to a copy log under
    ``log/batch=<id>`` (skipped when that batch was already logged, so a
    replayed batch adds nothing);
-2. for the keys the batch touches, the table rows are recomputed from all
-   their logged copies with the table's merge rule, and the untouched rows
-   are carried over; the result is published as the table's next state.
+2. the rows of the keys that the batch touches are recomputed from all their
+   logged copies with the table's merge rule and written as the batch's
+   changes. No other row is written.
+
+The table is its last published state with the later changes laid over it.
+A new state is published when changes have piled up (``COMPACT_AFTER``
+batches) and when the stream is drained.
 
 Because each key is recomputed from all of its copies, the final table
 equals the batch load of the same copies whatever the order in which files
@@ -24,6 +28,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +46,15 @@ def merge_rule(spec: TableSpec) -> Callable[[DataFrame], DataFrame]:
     return lambda copies: latest_copy(copies, spec.key, spec.order_col, spec.columns)
 
 
+#: Batches whose changes may wait before the table is written as a whole.
+COMPACT_AFTER = 20
+
+
 class CopyLogMerge:
-    """The ``foreachBatch`` function: log the batch, recompute touched keys, publish the table."""
+    """The ``foreachBatch`` function: log the batch, recompute touched keys, write their rows.
+
+    What earlier batches left is listed once, when the first batch comes; later ones are remembered.
+    """
 
     def __init__(self, store: TableStore, spec: TableSpec, log_schema: T.StructType):
         self.store = store
@@ -51,117 +63,130 @@ class CopyLogMerge:
         self.merge = merge_rule(spec)
         self.batches: list[int] = []
         self.in_order_batches: list[int] = []
-
-    def _log_name(self, batch_id: int) -> str:
-        return f"{self.spec.table}_copies/batch={batch_id:012d}"
-
-    def _bounds_name(self, batch_id: int) -> str:
-        return f"{self.spec.table}_copy_bounds/batch={batch_id:012d}"
-
-    def _record_bounds(self, batch_id: int, lo, hi) -> None:
-        spark = self.store.spark
+        self._known: dict[str, dict[int, str]] = {}
+
+    def _name(self, kind: str, batch_id: int) -> str:
+        return f"{self.spec.table}_{kind}/batch={batch_id:012d}"
+
+    def _written(self, kind: str) -> dict[int, str]:
+        """The first complete folder of every batch that wrote ``copies``, ``bounds`` or ``changes``."""
+        if kind not in self._known:
+            found: dict[int, str] = {}
+            p, fs = self.store._fs(self.store.table_dir(f"{self.spec.table}_{kind}"))
+            for st in fs.listStatus(p) if fs.exists(p) else []:
+                label = st.getPath().getName()
+                versions = self.store.versions(f"{self.spec.table}_{kind}/{label}") if label.startswith("batch=") else []
+                if versions:
+                    found[int(label.removeprefix("batch="))] = versions[0]
+            self._known[kind] = found
+        return self._known[kind]
+
+    def _write(self, kind: str, batch_id: int, df: DataFrame) -> None:
+        name = self._name(kind, batch_id)
+        self.store.publish(name, df)
+        self._written(kind)[batch_id] = self.store.current_path(name)
+
+    def _bounds(self, batch_id: int, lo, hi) -> DataFrame:
         schema = T.StructType([T.StructField("batch", T.LongType()), T.StructField("lo", T.TimestampNTZType()),
                                T.StructField("hi", T.TimestampNTZType())])
-        self.store.publish(self._bounds_name(batch_id), spark.createDataFrame([(batch_id, lo, hi)], schema))
-
-    def _bounds(self, batch_id: int, batch_path: str) -> tuple:
-        """(earliest, latest) order of a logged batch, recorded once per batch."""
-        name = self._bounds_name(batch_id)
-        if not self.store.versions(name):
-            order = self.spec.order_col
-            row = (self.store.spark.read.schema(self.log_schema).parquet(batch_path)
-                   .agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first())
-            self._record_bounds(batch_id, row["lo"], row["hi"])
-        row = self.store.spark.read.parquet(self.store.versions(name)[0]).first()
-        return row["lo"], row["hi"]
-
-    def _latest_before(self, batch_id: int):
-        """The latest order among the other logged batches (None when there are none)."""
-        p, fs = self.store._fs(self.store.table_dir(f"{self.spec.table}_copy_bounds"))
-        if not fs.exists(p):
-            return None
-        paths = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("batch=") and name != f"batch={batch_id:012d}":
-                found = self.store.versions(f"{self.spec.table}_copy_bounds/{name}")
-                if found:
-                    paths.append(found[0])
-        if not paths:
-            return None
-        return self.store.spark.read.parquet(*paths).agg(F.max("hi").alias("hi")).first()["hi"]
-
-    def _merge_onto_stored(self, batch: DataFrame) -> DataFrame:
+        return self.store.spark.createDataFrame([(batch_id, lo, hi)], schema)
+
+    def _log(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write the batch's copies unless they are there already, and the earliest and latest order in them."""
+        order = self.spec.order_col
+        ends = F.min(order).alias("lo"), F.max(order).alias("hi")
+        if batch_id not in self._written("copies"):
+            seen = Observation(f"bounds_{self.spec.table}_{batch_id}_{uuid.uuid4().hex[:8]}")
+            self._write("copies", batch_id, batch.observe(seen, *ends))
+            self._write("bounds", batch_id, self._bounds(batch_id, seen.get["lo"], seen.get["hi"]))
+        logged = self.store.spark.read.schema(self.log_schema).parquet(self._written("copies")[batch_id])
+        if batch_id not in self._written("bounds"):
+            row = logged.agg(*ends).first()
+            self._write("bounds", batch_id, self._bounds(batch_id, row["lo"], row["hi"]))
+        return logged
+
+    def _in_order(self, batch_id: int) -> bool:
+        """Whether every copy of the batch is later than all copies of the batches before it."""
+        ends = {r["batch"]: r for r in self.store.spark.read.parquet(*self._written("bounds").values()).collect()}
+        lo = ends.pop(batch_id)["lo"]
+        before = [r["hi"] for r in ends.values() if r["hi"] is not None]
+        return lo is not None and bool(before) and lo > max(before)
+
+    def _compacted(self) -> int:
+        """The last batch that the published table includes."""
+        name = f"{self.spec.table}_compacted"
+        return self.store.read(name).first()["batch"] if self.store.exists(name) else -1
+
+    def state(self) -> DataFrame | None:
+        """The table as it stands after the last batch."""
+        spark, spec = self.store.spark, self.spec
+        table = self.store.read(spec.table) if self.store.exists(spec.table) else None
+        later = {b: path for b, path in self._written("changes").items() if b > self._compacted()}
+        if not later:
+            return table
+        parts = [spark.read.parquet(path).withColumn("_batch", F.lit(b)) for b, path in sorted(later.items())]
+        changes = reduce(DataFrame.unionByName, parts)
+        rest = [c for c in changes.columns if c not in (spec.key, "_batch")]
+        newest = (changes.groupBy(spec.key).agg(F.max_by(F.struct(*rest), "_batch").alias("_r"))
+                  .select(spec.key, *(F.col("_r")[c].alias(c) for c in rest)))
+        if table is None:
+            return newest
+        return table.join(newest.select(spec.key), spec.key, "left_anti").unionByName(newest)
+
+    def compact(self) -> None:
+        """Publish the table with all changes in it."""
+        last = max(self._written("changes"), default=-1)
+        if last > self._compacted():
+            self.store.publish(self.spec.table, self.state())
+            self.store.publish(f"{self.spec.table}_compacted", self.store.spark.createDataFrame([(last,)], "batch long"))
+
+    def _merge_onto(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         spec = self.spec
-        stored = self.store.read(spec.table)
         if spec.version_col:
             return upsert_if_changed(stored, batch, spec.key, spec.version_col, spec.order_col)
         return upsert_by_key(stored, batch, spec.key, order=spec.order_col)
 
-    def _logged_paths(self) -> list[str]:
-        """The committed copy files of every logged batch (the first committed attempt of each)."""
-        p, fs = self.store._fs(self.store.table_dir(f"{self.spec.table}_copies"))
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("batch="):
-                found = self.store.versions(f"{self.spec.table}_copies/{name}")
-                if found:
-                    out.append(found[0])
-        return sorted(out)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        name = self._log_name(batch_id)
-        committed = self.store.versions(name)
-        if committed:
-            batch_path = committed[0]
-        else:
-            order = self.spec.order_col
-            seen = Observation(f"bounds_{self.spec.table}_{batch_id}_{uuid.uuid4().hex[:8]}")
-            self.store.publish(name, batch.observe(seen, F.min(order).alias("lo"), F.max(order).alias("hi")))
-            batch_path = self.store.versions(name)[0]
-            self._record_bounds(batch_id, seen.get["lo"], seen.get["hi"])
         key = self.spec.key
-        logged = spark.read.schema(self.log_schema).parquet(batch_path)
-        lo, _ = self._bounds(batch_id, batch_path)
-        before = self._latest_before(batch_id)
-        if self.store.exists(self.spec.table) and lo is not None and before is not None and lo > before:
-            self.store.publish(self.spec.table, self._merge_onto_stored(logged))
-            self.in_order_batches.append(batch_id)
-            self.batches.append(batch_id)
-            return
-        log = spark.read.schema(self.log_schema).parquet(*self._logged_paths())
-        touched = logged.select(key).distinct()
-        fresh = self.merge(log.join(touched, key, "left_semi"))
-        if self.store.exists(self.spec.table):
-            kept = self.store.read(self.spec.table).join(touched, key, "left_anti")
-            state = kept.unionByName(fresh.select(*kept.columns))
-        else:
-            state = fresh
-        self.store.publish(self.spec.table, state)
+        logged = self._log(batch, batch_id)
+        if batch_id not in self._written("changes"):
+            touched = logged.select(key).distinct()
+            stored = self.state()
+            if stored is not None and self._in_order(batch_id):
+                # The stored rows hold all that came before, so the log needn't be read.
+                fresh = self._merge_onto(stored.join(touched, key, "left_semi"), logged)
+                self.in_order_batches.append(batch_id)
+            else:
+                log = self.store.spark.read.schema(self.log_schema).parquet(*self._written("copies").values())
+                fresh = self.merge(log.join(touched, key, "left_semi"))
+            self._write("changes", batch_id, fresh)
+        if len([b for b in self._written("changes") if b > self._compacted()]) >= COMPACT_AFTER:
+            self.compact()
         self.batches.append(batch_id)
 
 
-def stream_load(spark: SparkSession, source_dir: str, raw_schema: T.StructType,
+def stream_load(spark: SparkSession, source: str, raw_schema: T.StructType,
                 flatten: Callable[[DataFrame], DataFrame], spec: TableSpec, store: TableStore,
                 checkpoint: str, max_files_per_trigger: int = 1, file_glob: str = "*.parquet") -> DataFrame:
-    """Drain the staged files in ``source_dir`` matching ``file_glob`` into ``spec``'s table.
+    """Drain the staged files of ``source`` into ``spec``'s table and return its final state.
 
-    Returns the table's final state.
-    Runs with ``trigger(availableNow=True)``: every file present when the
-    query starts is processed, in batches, and the query stops. Running it
-    again with the same ``checkpoint`` resumes after the last committed batch.
+    ``source`` is a single Parquet file, or a folder in which files match ``file_glob``.
+    Runs with ``trigger(availableNow=True)``: every file present when the query starts is processed, in
+    batches, and the query stops. Running it again with the same ``checkpoint`` resumes after the last
+    committed batch.
     """
+    path, fs = store._fs(source)
+    if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
+        # A stream reads folders, so a single file is picked out of its own.
+        source, file_glob = source.rstrip("/").rsplit("/", 1)
     stream = (spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", file_glob).parquet(source_dir))
+              .option("pathGlobFilter", file_glob).parquet(source))
     flat = flatten(stream)
     sink = CopyLogMerge(store, spec, flat.schema)
     query = (flat.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    sink.compact()
     if not store.exists(spec.table):
         empty = spark.createDataFrame([], flat.schema)
         store.publish(spec.table, sink.merge(empty))

@@ -22,6 +22,8 @@ def _norm(v, digits: int = 6):
         return v
     if isinstance(v, int):
         return v
+    if isinstance(v, (dict, tuple)):
+        return tuple(_norm(x, digits) for x in (v.values() if isinstance(v, dict) else v))
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v

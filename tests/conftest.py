@@ -11,7 +11,7 @@ import pytest
 from docmart.session import build_session
 
 TABLES = ("peticions", "avances", "personaafectadas", "personaresponsables", "solicitantes", "areas", "usuarios",
-          "tipopeticions", "tipometadatos", "catalogos", "unidades")
+          "tipopeticions", "tipometadatos", "catalogos", "unidades", "afectadas_texto")
 
 
 def data_root() -> Path:

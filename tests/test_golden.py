@@ -107,7 +107,7 @@ def test_mart_affected_grain(scenario):
 def test_mart_affected_with_every_request_spread_equals_plain_join(scenario):
     s = scenario
     plain = marts.mart_affected(s["enriched"], s["affected"], s["entries"], s["attrs"], s["lk"])
-    spread = marts.mart_affected(s["enriched"], s["affected"], s["entries"], s["attrs"], s["lk"], hot_rows=0, salts=4)
+    spread = marts.mart_affected(s["enriched"], s["affected"], s["entries"], s["attrs"], s["lk"], piece_rows=1)
     assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
 
 

@@ -67,15 +67,20 @@ def test_fold_matches_sequential_apply(spark, mode, seed):
     assert got == brute_force(rows, mode)
 
 
-@pytest.mark.parametrize("mode", ["changed", "null_safe"])
-def test_fold_with_keys_split_into_hot_and_cold_matches_sequential_apply(spark, mode):
-    rows = random_copies(5)
-    df = spark.createDataFrame(rows, SCHEMA)
-    # A threshold of 3 copies makes the keys with more copies take the broadcast path.
-    got = sorted(tuple(r) for r in fold_copies(df, "k", "ts", "v", ["k", "v", "payload"], mode,
-                                               total_rows=len(rows), max_hot_keys=len(rows),
-                                               min_hot_rows=3).collect())
-    assert got == brute_force(rows, mode)
+def test_fold_scans_its_copies_three_times_at_most(spark, tmp_path):
+    spark.createDataFrame(random_copies(5), SCHEMA).write.parquet(f"{tmp_path}/copies")
+    scans = []
+
+    def count_scans(df):
+        scans.append(df._jdf.queryExecution().optimizedPlan().toString().count("parquet"))
+
+    def keep(df):
+        count_scans(df)
+        df.write.parquet(f"{tmp_path}/versions")
+        return spark.createDataFrame(spark.read.parquet(f"{tmp_path}/versions").collect(), df.schema)
+
+    count_scans(fold_copies(spark.read.parquet(f"{tmp_path}/copies"), "k", "ts", "v", ["k", "v", "payload"], keep=keep))
+    assert sum(scans) == 3
 
 
 def test_fold_does_not_depend_on_partitioning(spark):
@@ -216,35 +221,22 @@ def test_fold_with_one_key_holding_a_third_of_the_copies(spark):
     for mode in ("changed", "null_safe", "newer"):
         got = sorted(tuple(r) for r in fold_copies(df, "k", "ts", "v", ["k", "v", "payload"], mode).collect())
         assert got == brute_force(rows, mode), mode
-    # With the number of copies known, at most 10 keys can hold over a tenth of them: the hot
-    # key meets its per-key values by broadcast, the others by a shuffle join.
-    for mode in ("changed", "null_safe"):
-        out = fold_copies(df, "k", "ts", "v", ["k", "v", "payload"], mode, total_rows=len(rows), max_hot_keys=10,
-                          min_hot_rows=100)
-        assert sorted(tuple(r) for r in out.collect()) == brute_force(rows, mode), mode
-        assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
 
 
-def test_spread_join_equals_plain_join_for_a_hot_key(spark):
-    from docmart.operators.skew import hot_keys, spread_join
+def test_product_join_equals_plain_join_for_crowded_keys(spark):
+    from docmart.operators.skew import hot_keys, product_join
 
-    # Made-up rows: key "hot" holds a third of the right side and several left rows.
-    left = spark.createDataFrame([("hot", i) for i in range(5)] + [(f"k{i}", i) for i in range(50)] + [(None, 0)],
+    # Made-up rows: "hot" is crowded on both sides, "wide" on one, and hundreds of keys have a few rows each.
+    left = spark.createDataFrame([("hot", i) for i in range(90)] + [("wide", 1)] + [(f"k{i % 200}", i) for i in range(400)] + [(None, 0)],
                                  "k string, a int")
-    right = spark.createDataFrame([("hot", i, "x") for i in range(300)] + [(f"k{i % 60}", i, "y") for i in range(600)]
-                                  + [(None, 1, "z")], "k string, b int, c string")
-    hot = hot_keys(right, "k", min_rows=20)
-    assert [r.k for r in hot.collect()] == ["hot"]
-    got = sorted(tuple(r) for r in spread_join(left, right, "k", ["b", "c"], hot, salts=7).collect())
+    right = spark.createDataFrame([("hot", i, "x") for i in range(80)] + [("wide", i, "w") for i in range(500)]
+                                  + [(f"k{i % 220}", i, "y") for i in range(600)] + [(None, 1, "z")], "k string, b int, c string")
     want = sorted(tuple(r) for r in left.join(right, "k").collect())
-    assert got == want
-    # The same key counted as crowded on the copied side, and as hot on both sides.
-    crowded = hot_keys(left, "k", min_rows=3)
-    got = sorted(tuple(r) for r in spread_join(left, right, "k", ["b", "c"], None, salts=5, copied_hot=crowded,
-                                               copied_by=["a"]).collect())
-    assert got == want
-    got = sorted(tuple(r) for r in spread_join(left, right, "k", ["b", "c"], hot, salts=5, copied_hot=crowded,
-                                               copied_by=["a"]).collect())
-    assert got == want
-    assert hot_keys(right, "k", min_rows=1000) is None
-    assert hot_keys(right, "k", min_rows=5, max_keys=3) is None
+    # Made in one piece, cut into pieces of 100 rows, and with every key crowded.
+    for piece, keys in ((10**7, 10_000), (100, 10_000), (1, 10_000), (1, 3)):
+        out = product_join(left, right, "k", ["a"], ["b", "c"], piece_rows=piece, max_keys=keys)
+        assert sorted(tuple(r) for r in out.collect()) == want
+    assert [r.k for r in hot_keys(right, "k", min_rows=100).collect()] == ["wide"]
+    assert hot_keys(right, "k", min_rows=1000).isEmpty()
+    # More keys pass the first bound than may be kept: the second bound, a share of all rows, leaves the largest.
+    assert [r.k for r in hot_keys(right, "k", min_rows=1, max_keys=3).collect()] == ["wide"]

@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,6 +89,27 @@ def test_skip_bad_files_reports_them(spark):
     assert len(skipped) == 1 and skipped[0].endswith("part-junk.parquet")
 
 
+def test_skip_bad_files_tells_damaged_from_empty_files(spark):
+    root = _fresh()
+    data = spark.range(200_000).selectExpr("CAST(id AS STRING) AS _id", "sha2(CAST(id AS STRING), 256) AS texto").coalesce(1)
+    data.write.option("parquet.block.size", 1 << 20).parquet(f"{root}/whole")
+    data.limit(0).write.parquet(f"{root}/none")
+    part = lambda name: next(f"{root}/{name}/{f}" for f in os.listdir(f"{root}/{name}") if f.endswith(".parquet"))
+    os.makedirs(f"{root}/stage")
+    shutil.copyfile(part("whole"), f"{root}/stage/whole.parquet")
+    shutil.copyfile(part("none"), f"{root}/stage/none.parquet")
+    # Made up for the test: a file whose middle is overwritten.
+    content = bytearray(open(part("whole"), "rb").read())
+    content[len(content) // 2:len(content) // 2 + 200_000] = b"x" * 200_000
+    with open(f"{root}/stage/damaged.parquet", "wb") as fh:
+        fh.write(content)
+    _, report = scan_skip_bad_files(spark, f"{root}/stage", data.schema)
+    rows = {os.path.basename(r.archivo): r for r in report.collect()}
+    assert (rows["whole.parquet"].filas, rows["whole.parquet"].omitido) == (200_000, False)
+    assert (rows["none.parquet"].filas, rows["none.parquet"].filas_archivo, rows["none.parquet"].omitido) == (0, 0, False)
+    assert rows["damaged.parquet"].filas < rows["damaged.parquet"].filas_archivo == 200_000 and rows["damaged.parquet"].omitido
+
+
 def test_jsonl_lenient_splits_bad_lines(spark):
     root = _fresh()
     # Made up for the test: one good line, one truncated object, one line that is not JSON.
@@ -170,13 +192,32 @@ def test_in_order_batches_merge_onto_the_table_without_reading_the_log(spark, sm
     for i, b in enumerate(batches):
         sink(b, i)
     assert sink.in_order_batches == list(range(1, len(nights)))
+    # Only the rows of touched keys were written; the state is the same before and after it is published whole.
+    assert not store.exists(spec.table)
     want = {r["_id"]: tuple(r) for r in queries.load_requests(spark, small_dir).collect()}
-    assert {r["_id"]: tuple(r) for r in store.read(spec.table).collect()} == want
+    assert {r["_id"]: tuple(r) for r in sink.state().collect()} == want
     # Replaying the last batch, as after a stop before its commit was recorded, changes nothing.
+    sink = CopyLogMerge(store, spec, batches[0].schema)
     sink(batches[-1], len(nights) - 1)
+    assert {r["_id"]: tuple(r) for r in sink.state().collect()} == want
+    sink.compact()
     assert {r["_id"]: tuple(r) for r in store.read(spec.table).collect()} == want
 
 
+@pytest.mark.parametrize(("collection", "stream", "load"), [
+    ("peticions", queries.load_incremental, queries.load_requests),
+    ("avances", queries.stream_progress_entries, queries.load_progress_entries)])
+def test_streams_read_folder_exports_and_resume_in_their_store(spark, small_dir, collection, stream, load):
+    root = _fresh()
+    raw = read_collection(spark, small_dir, collection)
+    raw.where("pmod(hash(_id, extraido_en), 3) > 0").repartition(3).write.parquet(f"{root}/{collection}.parquet")
+    store = TableStore(spark, _fresh())
+    first = stream(spark, root, store).count()
+    raw.where("pmod(hash(_id, extraido_en), 3) = 0").write.mode("append").parquet(f"{root}/{collection}.parquet")
+    got = {r["_id"]: tuple(r) for r in stream(spark, root, store).collect()}
+    assert got == {r["_id"]: tuple(r) for r in load(spark, small_dir).collect()} and 0 < first <= len(got)
+
+
 def test_build_warehouse_twice_gives_the_same_marts(spark, small_dir):
     a = {r.tabla: r.filas for r in queries.build_warehouse(spark, small_dir).collect()}
     b = {r.tabla: r.filas for r in queries.build_warehouse(spark, small_dir).collect()}
