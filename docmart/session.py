@@ -49,11 +49,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def store_root(spark: SparkSession) -> str:
     """Root folder of written tables.
 
-    Taken from ``spark.docmart.warehouse``; else the shared checkpoint folder;
-    else the session's SQL warehouse folder. All three are shared storage on a
-    cluster.
+    Taken from ``spark.docmart.warehouse``; else the shared checkpoint folder. Only a session that runs on one
+    machine may go without both; it uses its SQL warehouse folder.
     """
     root = _conf(spark, STORE_CONF) or checkpoint_dir(spark)
-    if not root:
-        root = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
-    return root.rstrip("/") + "/docmart"
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {STORE_CONF} or spark.checkpoint.dir to a folder that all executors share")
+    return (root or _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse").rstrip("/") + "/docmart"

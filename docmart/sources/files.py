@@ -180,32 +180,25 @@ def export_jsonl(df: DataFrame, path: str, field: str, table: str, id_col: str =
     out.write.mode("errorifexists").json(path)
 
 
-def read_jsonl_lenient(spark: SparkSession, path: str, schema: T.StructType,
-                       corrupt_col: str = "_corrupt_record") -> tuple[DataFrame, DataFrame]:
-    """Read JSON Lines, splitting good rows from malformed lines.
+def read_jsonl_lenient(spark: SparkSession, path: str, fields: str | T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Read JSON Lines, splitting good rows from malformed and blank lines.
 
-    Returns ``(good, rejected)``; ``rejected`` holds ``line`` (the raw text)
-    and ``file``. The parsed frame is cached before splitting, as Spark does
-    not allow a query to read only the corrupt-record column of a JSON scan.
+    Returns ``(good, rejected)``; ``rejected`` holds ``line`` (the raw text) and ``file``.
     """
-    full = T.StructType([*schema.fields, T.StructField(corrupt_col, T.StringType(), True)])
-    parsed = (spark.read.schema(full).option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", corrupt_col).json(path)
-              .withColumn("_file", F.col("_metadata.file_path"))).cache()
-    good = parsed.where(F.col(corrupt_col).isNull()).drop(corrupt_col, "_file")
-    rejected = parsed.where(F.col(corrupt_col).isNotNull()).select(
-        F.col(corrupt_col).alias("line"), F.col("_file").alias("file"))
-    return good, rejected
+    lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    good, rejected = split_json_lines(lines, "line", fields)
+    return good.drop("file"), rejected
 
 
-def split_json_lines(lines: DataFrame, text_col: str, fields: str) -> tuple[DataFrame, DataFrame]:
+def split_json_lines(lines: DataFrame, text_col: str, fields: str | T.StructType) -> tuple[DataFrame, DataFrame]:
     """Rows whose text is exactly one JSON object, with its fields in place of the text, and all other rows.
 
     Each text is parsed as the only element of a list, so a second object after the first makes the line bad.
     """
+    schema = T.StructType.fromDDL(fields) if isinstance(fields, str) else fields
     text = F.trim(F.coalesce(text_col, F.lit("")))
     options = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StructType.fromDDL(fields)), options)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
     rows = lines.withColumn("_parsed", parsed)
     ok = F.coalesce(text.startswith("{") & (F.size("_parsed") == 1) & F.get("_parsed", 0).isNotNull(), F.lit(False))
     rest = [c for c in lines.columns if c != text_col]
