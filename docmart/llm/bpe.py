@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from docmart.llm.arrow import small_batches, texts
 from docmart.llm.lexicon import Lexicon, compile_lexicon
+from docmart.sources.store import TableStore
 
 #: The four ASCII separators are white space to Python, but not to tokenizers.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -170,8 +171,13 @@ def _encoder(rules_path: str, lexicon_path: str) -> Encoder:
     return Encoder(_rules(rules_path), Lexicon(lexicon_path))
 
 
-def frequent_words(docs: DataFrame, rules_path: str, *, words: int, text_col: str = "text") -> list[str]:
-    """The ``words`` most frequent normalised words over all texts, counted in every task before the shuffle."""
+def frequent_words(docs: DataFrame, rules_path: str, *, share: float, text_col: str = "text",
+                   store: TableStore | None = None) -> list[str]:
+    """The normalised words that make up more than ``share`` of all words, counted over all texts.
+
+    There can be no more than one in ``share`` of them, however large the corpus. Tasks count before the shuffle.
+    """
+    store = store or TableStore.for_run(docs.sparkSession)
     tokenizer = _sent_file(docs, rules_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,8 +199,10 @@ def frequent_words(docs: DataFrame, rules_path: str, *, words: int, text_col: st
                     yield counted()
         yield counted()
 
-    counts = docs.select(text_col).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(words).collect()]
+    counts = store.publish("word_counts", docs.select(text_col).mapInArrow(run, "word string, n long").groupBy("word")
+                           .agg(F.sum("n").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [r.word for r in counts.where(F.col("n") > share * total).select("word").collect()]
 
 
 def _sent_file(docs: DataFrame, path: str) -> str:
@@ -203,17 +211,17 @@ def _sent_file(docs: DataFrame, path: str) -> str:
     return os.path.basename(path)
 
 
-def encode(docs: DataFrame, tokenizer_path: str, *, lexicon_words: int = 50_000, id_col: str = "doc_id",
+def encode(docs: DataFrame, tokenizer_path: str, *, word_share: float = 2e-6, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """Each row's id, ``token_ids`` and ``decoded`` text.
 
     ``token_ids`` are those of the whole text without special tokens added, and ``decoded`` is made from them:
-    the tokens, with a space between. ``lexicon_words`` sets how many frequent words are compiled; it changes the
-    speed and not the result. A NULL or blank text gives no ids. Repeated rows and NULL ids stay; other columns
+    the tokens, with a space between. Words with more than ``word_share`` of all occurrences are compiled into the
+    lexicon; this changes the speed and not the result. A NULL or blank text gives no ids. Repeated rows and NULL ids stay; other columns
     are not read.
     """
     rules = WordPieces(tokenizer_path)
-    common = [w for w in frequent_words(docs, tokenizer_path, words=lexicon_words, text_col=text_col) if w not in rules.special]
+    common = [w for w in frequent_words(docs, tokenizer_path, share=word_share, text_col=text_col) if w not in rules.special]
     handle, path = tempfile.mkstemp(prefix="lexicon-", suffix=".bin")
     os.close(handle)
     compile_lexicon(((w.encode(), rules.merge(w.encode())) for w in common), path)

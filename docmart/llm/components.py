@@ -29,11 +29,12 @@ def connected_components(links: DataFrame, store: TableStore) -> DataFrame:
     while before[0]:
         rounds += 1
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        # Written first, so that the join can split a node with very many neighbours.
+        smallest = store.publish(f"smallest_{rounds}", both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")))
         large = (both.where("b > a").join(smallest, "a")
                  .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         large = store.publish(f"large_{rounds}", large)
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        lowest = store.publish(f"lowest_{rounds}", large.groupBy("a").agg(F.min("b").alias("m")))
         small = (large.join(lowest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(lowest.withColumnRenamed("m", "b")).distinct())
         edges = store.publish(f"links_{rounds}", small)

@@ -58,13 +58,14 @@ class LanguageModel:
 
 def learn(docs: DataFrame, *, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", per_language: int = 100,
           dictionary_bytes: int = 1 << 16, max_chars: int = 4000) -> LanguageModel:
-    """Dictionaries of at most ``dictionary_bytes`` from at most ``per_language`` texts of each language.
+    """Dictionaries of at most ``dictionary_bytes`` from about ``per_language`` texts of each language.
 
     ``max_chars`` bounds what one text adds to its dictionary. Rows without language or text teach nothing.
     """
-    parts: dict[str, list[bytes]] = {lang: [] for lang in label_counts(docs, lang_col)}
-    for lang, text in labelled_sample(docs, docs, label_col=lang_col, known=list(parts), per_label=per_language,
-                                      max_chars=max_chars, id_col=id_col, text_col=text_col):
+    counts = label_counts(docs, lang_col)
+    parts: dict[str, list[bytes]] = {lang: [] for lang in counts}
+    for lang, text in labelled_sample(docs, docs, counts, label_col=lang_col, per_label=per_language, max_chars=max_chars,
+                                      id_col=id_col, text_col=text_col):
         parts[lang].append(_letters(text))
     # Zstandard refuses content under eight bytes.
     return LanguageModel({lang: b"\n".join(p)[:dictionary_bytes].ljust(8) for lang, p in parts.items() if p})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +15,18 @@ def label_counts(labels: DataFrame, label_col: str) -> dict:
     return {r[0]: r[1] for r in counts.orderBy(F.desc("count"), label_col).collect()}
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, *, label_col: str, known: list, per_label: int, max_chars: int,
+def labelled_sample(docs: DataFrame, labels: DataFrame, counts: dict, *, label_col: str, per_label: int, max_chars: int,
                     id_col: str = "doc_id", text_col: str = "text") -> list[tuple]:
-    """``(label, text)`` of at most ``per_label`` documents for each known label, up to ``max_chars`` characters of each.
+    """``(label, text)`` of about ``per_label`` documents for each label in ``counts``, up to ``max_chars`` characters of each.
 
-    The ids are chosen first, by their hash, so the sample is spread over the table and the same each time. Only
-    these few are sent to the texts; no text is shuffled. Documents without text are left out.
+    ``counts`` says how many rows each label has, so a share of the ids' hashes picks that many rows: spread over
+    the table, the same each time, and without sorting. Only these few ids are sent to the texts; no text is
+    shuffled. Documents without text are left out.
     """
-    chosen = [labels.where(F.col(label_col) == label).select(id_col, F.col(label_col).alias("label"))
-              .orderBy(F.xxhash64(id_col), id_col).limit(per_label) for label in known]
-    if not chosen:
+    if not counts:
         return []
-    ids = reduce(DataFrame.unionByName, chosen)
+    place = F.pmod(F.xxhash64(id_col), F.lit(1 << 40))
+    chosen = reduce(or_, ((F.col(label_col) == label) & (place < int(per_label / n * (1 << 40))) for label, n in counts.items()))
+    ids = labels.where(chosen).select(id_col, F.col(label_col).alias("label"))
     found = docs.select(id_col, F.col(text_col).alias("text")).where("text != ''").join(F.broadcast(ids), id_col)
     return sorted((r.label, r.text) for r in found.select("label", F.substring("text", 1, max_chars).alias("text")).collect())

@@ -52,7 +52,7 @@ class ToxicityModel:
 
 def train(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
           per_label: int = 3000, max_chars: int = 8000, min_chi2: float = 15.0, penalty: float = 1e-4, steps: int = 300) -> ToxicityModel:
-    """Fit on at most ``per_label`` texts that ``labels(id_col, label_col)`` labels 1 and as many labelled 0, up to ``max_chars`` characters of each.
+    """Fit on about ``per_label`` texts that ``labels(id_col, label_col)`` labels 1 and as many labelled 0, up to ``max_chars`` characters of each.
 
     N-grams that go with the label by chance (chi-squared under ``min_chi2``) are left out. The share of label 1 among all labelled
     rows sets the bias. Without texts of both labels every score is that share, or 0 if there is no label.
@@ -60,7 +60,7 @@ def train(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic", id_co
     counts = {label: n for label, n in label_counts(labels, label_col).items() if label in (0, 1)}
     rate = counts.get(1, 0) / max(1, sum(counts.values()))
     odds = float(np.log(max(rate, 1e-9) / max(1 - rate, 1e-9)))
-    sample = labelled_sample(docs, labels, label_col=label_col, known=sorted(counts), per_label=per_label, max_chars=max_chars,
+    sample = labelled_sample(docs, labels, counts, label_col=label_col, per_label=per_label, max_chars=max_chars,
                              id_col=id_col, text_col=text_col)
     y = np.array([int(label) for label, _ in sample])
     if len(set(y.tolist())) < 2:

@@ -30,7 +30,7 @@ def corpus():
 def test_equals_the_library(spark):
     tokenizer = Tokenizer.from_file(PATH)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(corpus())], "doc_id long, text string, token_ids string")
-    rows = {r.doc_id: r for r in encode(docs.repartition(4), PATH, lexicon_words=500).collect()}
+    rows = {r.doc_id: r for r in encode(docs.repartition(4), PATH, word_share=1e-4).collect()}
     for i, text in enumerate(corpus()):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert rows[i].token_ids == ids, text[:200]
