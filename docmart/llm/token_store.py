@@ -13,9 +13,12 @@ ascending document id, so a shard only needs the sum of the ids before it.
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ MAGIC = b"DMTOKEN1"
 #: Every so many numbers, the place of one's high bit is kept, from which the next ones are found.
 SELECT_STEP = 256
 _FOOTER = 12 * 8 + len(MAGIC)
+#: A comma or point between a letter and white space.
+_FINAL_MARK = re.compile(r"(?<=[A-Za-z])([.,])(?=[ \t-\r]|\Z)")
 
 
 @dataclass(frozen=True)
@@ -153,9 +158,11 @@ class Shard:
 
 
 class LibraryEncoder:
-    """A tokenizer of the ``tokenizers`` library that encodes each distinct word of a task once.
+    """A tokenizer of the ``tokenizers`` library that encodes each distinct word once and remembers its ids.
 
-    If the tokenizer's ids of a text are not those of its words in turn, whole texts are encoded instead.
+    If the tokenizer's ids of a text are not those of its words in turn, whole texts are encoded instead. If it
+    also ignores case and takes a word's final comma or point for itself, these are cut off, and the words of
+    plain letters that remain go straight to the tokenizer's model, past its rules for dividing text.
     """
 
     def __init__(self, path: str) -> None:
@@ -165,28 +172,55 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Words seen of late, and those seen before: only the latter are forgotten.
         self._known: dict[str, bytes] = {}
-        whole, *words = self._ids([" a b\n\tc ", "a", "b", "c"])
-        self._by_word = whole == b"".join(words)
+        self._older: dict[str, bytes] = {}
+        same = lambda text, parts: self._ids([text])[0] == b"".join(self._ids(parts))
+        self._by_word = same(" a b\n\tc ", ["a", "b", "c"])
+        straight = b"".join(array("I", [t.id for t in self._tokenizer.model.tokenize(w)]).tobytes() for w in ("unwieldy", "words"))
+        self._plain = self._by_word and same("Words, END.\n", ["words", ",", "end", "."]) and same("unwieldy words", ["Unwieldy", "WORDS"]) \
+            and self._ids(["unwieldy words"])[0] == straight
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
 
     def _ids(self, given: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(given, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(given, add_special_tokens=False)]
+
+    def _split(self, text: str) -> list[str]:
+        if self._plain:
+            text = _FINAL_MARK.sub(r" \1", text.lower() if text.isascii() and "<" not in text else text)
+        return split_words(text)
+
+    def _learn(self, words: set[str]) -> None:
+        if self._plain:
+            model = self._tokenizer.model.tokenize
+            letters = [w for w in words if w.isascii() and w.isalpha()]
+            self._known.update((w, array("I", [t.id for t in model(w.lower())]).tobytes()) for w in letters)
+            words = words.difference(letters)
+        rest = list(words)
+        self._known.update(zip(rest, self._ids(rest)))
 
     def __call__(self, given: list[str]) -> Iterator[np.ndarray]:
         if not self._by_word:
             yield from (np.frombuffer(self._ids([t])[0], "<u4") for t in given)
             return
-        for text in given:
-            words = split_words(text)
-            new = list(set(words).difference(self._known))
-            if len(self._known) + len(new) > REMEMBERED:
-                self._known.clear()
-                new = list(set(words))
-            self._known.update(zip(new, self._ids(new)))
+        split = [self._split(t) for t in given]
+        unseen = set().union(*split).difference(self._known)
+        if len(self._known) + len(unseen) > REMEMBERED:
+            self._older, self._known = self._known, {}
+            unseen = set().union(*split)
+        again = [w for w in unseen if w in self._older]
+        self._known.update(zip(again, map(self._older.__getitem__, again)))
+        self._learn(unseen.difference(again))
+        for words in split:
             yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> LibraryEncoder:
+    """A worker process keeps the words it knows from one task to the next."""
+    return LibraryEncoder(path)
+
+
 def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, *, end_id: int, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Encode whole texts and write them to ``folder`` in ascending id order; returns the list of shards.
@@ -201,7 +235,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, *, end_id: i
     tokenizer = os.path.basename(tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = LibraryEncoder(SparkFiles.get(tokenizer)), None
+        encoder, writer = _encoder(SparkFiles.get(tokenizer)), None
         part = TaskContext.get().partitionId()
         name = f"tokens-{part:06d}-{uuid.uuid4().hex}.bin"
         for b in small_batches(batches, text_col):
