@@ -1,6 +1,7 @@
 """Jobs whose results SQL doesn't state: folds over copies, reloads, and lines of text."""
 
 import json
+import random
 import tempfile
 
 import pytest
@@ -26,6 +27,30 @@ def test_single_person_ids_follow_the_merge_copy_by_copy(spark, small_dir):
     assert got == single
 
 
+def test_matched_persons_equal_a_comparison_of_all_pairs(spark):
+    # Made-up persons with few values, so that every level and many ties occur.
+    rng = random.Random(3)
+    pick = lambda *values: rng.choice(values)
+    people = [(f"p{i:03d}", pick("1", " 1", "2", "3", "4x", "4X ", "", None, str(i), str(i)), pick("Ana", "ana ", "Eva", "Zoé", " ", None),
+               pick("Paz", "PAZ", "Gil", "Sol", None)) for i in range(120)]
+    plain = lambda x: (x or "").strip().lower() or None
+    want = {}
+    for key, *mine in people:
+        found = {}
+        for other, *theirs in people:
+            same = [plain(a) is not None and plain(a) == plain(b) for a, b in zip(mine, theirs)]
+            level = "cien" if all(same) else "alta" if same[0] else "baja" if same[1] and same[2] else None
+            if other != key and level:
+                found.setdefault(level, []).append(other)
+        best = next((level for level in ("cien", "alta", "baja") if level in found), None)
+        if best:
+            want[key] = (best, len(found[best]), min(found[best]))
+    df = spark.createDataFrame(people, "_id string, identificacion string, nombre string, apellido string")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="persons-"))
+    got = {r["_id"]: (r.nivel, r.coincidencias, r.candidata) for r in upkeep.match_persons(df, store).collect()}
+    assert got == want and {v[0] for v in want.values()} == {"cien", "alta", "baja"}
+
+
 def test_reload_empties_what_refers_to_the_table_only_on_request(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="reload-"))
     tables = ["dim/avanceestados", *upkeep.REFERENCES]
