@@ -1,7 +1,7 @@
 """URL filtering by host rules and by path templates learnt per host.
 
 The paths of each host form a tree of segments. Segments that vary (ids, titles) become a wildcard, and so do
-sibling branches that have about the same share of blocked pages. Each leaf is a path template. Templates whose
+labelled sibling branches that have about the same share of blocked pages. Each leaf is a path template. Templates whose
 labelled pages are mostly blocked are rejected, which extends the labels to unlabelled pages of the same kind.
 """
 
@@ -51,40 +51,51 @@ def first_rule(rules: list[HostRule]) -> tuple[Column, Column]:
     return name, verdict
 
 
-def path_templates(paths: DataFrame, store: TableStore, *, min_pages: int = 20, confidence: float = 0.95) -> DataFrame:
+def path_templates(paths: DataFrame, store: TableStore, *, min_variety: float = 0.2, confidence: float = 0.95) -> DataFrame:
     """``(host, path, template)`` for the distinct rows of ``paths(host, path, pages, labelled, blocked)``.
 
-    The tree is walked one level at a time. A node with fewer than ``min_pages`` pages, or with a single path,
-    isn't divided further; its template ends in ``/**``. Below any other node, a segment with fewer than
-    ``min_pages`` pages becomes ``*``. So does one whose blocked share differs from that of its labelled
-    siblings by less than Hoeffding's bound at ``confidence``; one without labels has nothing to compare and
-    stays apart. Every level is aggregated with partial sums and written, so the largest host isn't gathered.
+    The tree is walked one level at a time. The segments below a node are compared with each other, those that end
+    a path apart from those that go on:
+
+    - One whose blocked share differs from that of its labelled siblings by Hoeffding's bound at ``confidence`` or
+      more keeps its name.
+    - Where there are over ``min_variety`` distinct segments per path, they vary and become ``*``, except those with
+      over ``1 / min_variety`` times the usual number of paths. Segments without labels join labelled ones only if
+      so many of these are there that their share is known to within a half.
+    - Elsewhere only labelled segments become ``*``; one without labels has nothing to compare and stays apart.
+
+    A named segment with a single path isn't divided further; its template ends in ``/**``. Every level is
+    aggregated with partial sums and written, so the largest host isn't gathered.
     """
-    node = ["host", "template"]
-    rest = paths.select("host", "path", "pages", "labelled", "blocked", F.lit("").alias("template"),
+    node = ["host", "template", "last"]
+    width = math.sqrt(math.log(2 / (1 - confidence)) / 2)
+    rest = paths.select("host", "path", "labelled", "blocked", F.lit("").alias("template"),
                         F.split(F.regexp_replace("path", "^/", ""), "/", -1).alias("segments"))
     done, level = [], 0
     while True:
-        rest = store.publish(f"paths_{level}", rest)
+        rest = store.publish(f"paths_{level}", rest.withColumns({
+            "segment": F.get("segments", F.lit(level)), "last": F.size("segments") == level + 1}))
         if rest.isEmpty():
             break
-        nodes = rest.groupBy(*node).agg(F.sum("pages").alias("all_pages"), F.count("*").alias("all_paths"),
-                                        F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-        segment = F.get("segments", F.lit(level))
-        parts = rest.groupBy(*node, segment.alias("segment")).agg(
-            F.sum("pages").alias("pages"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+        parts = store.publish(f"segments_{level}", rest.groupBy(*node, "segment").agg(
+            F.count("*").alias("paths"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
+        nodes = parts.groupBy(*node).agg(
+            F.sum("paths").alias("all_paths"), F.count("*").alias("all_segments"), F.count_if(F.col("labelled") > 0).alias("told"),
+            F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
         others, others_blocked = F.col("all_labelled") - F.col("labelled"), F.col("all_blocked") - F.col("blocked")
         apart = F.abs(F.try_divide("blocked", "labelled") - F.try_divide(others_blocked, others))
-        bound = math.sqrt(math.log(2 / (1 - confidence)) / 2) * (
-            F.sqrt(F.try_divide(F.lit(1.0), "labelled")) + F.sqrt(F.try_divide(F.lit(1.0), others)))
-        alike = F.coalesce(apart < bound, F.lit(False))
-        closed = (F.col("all_pages") < min_pages) | (F.col("all_paths") == 1)
-        named = parts.join(nodes, node).select(*node, "segment", F.when(closed, "**").when(
-            (F.col("pages") < min_pages) | alike, "*").otherwise(F.col("segment")).alias("name"), closed.alias("closed"))
-        last = F.size("segments") == level + 1
-        walked = store.publish(f"named_{level}", rest.withColumn("segment", segment).join(named, [*node, "segment"]).select(
-            "host", "path", "pages", "labelled", "blocked", F.concat("template", F.lit("/"), "name").alias("template"),
-            "segments", (F.col("closed") | last).alias("done")))
+        bound = width * (F.sqrt(F.try_divide(F.lit(1.0), "labelled")) + F.sqrt(F.try_divide(F.lit(1.0), others)))
+        variety = F.col("all_segments") / F.col("all_paths")
+        usual = F.col("paths") * variety * min_variety <= 1
+        comparable = (F.col("labelled") > 0) | (F.col("told") == 0) | (F.col("told") > (2 * width) ** 2)
+        merged = F.when(apart >= bound, False).when(variety > min_variety, usual & comparable).otherwise(
+            F.coalesce(apart < bound, F.lit(False)))
+        single = ~F.col("last") & ~F.col("merged") & (F.col("paths") == 1)
+        named = parts.join(nodes, node).withColumn("merged", merged).select(
+            *node, "segment", F.when(F.col("merged"), "*").when(single, F.concat("segment", F.lit("/**"))).otherwise(
+                F.col("segment")).alias("name"), (F.col("last") | single).alias("done"))
+        walked = store.publish(f"named_{level}", rest.join(named, [*node, "segment"]).select(
+            "host", "path", "labelled", "blocked", F.concat("template", F.lit("/"), "name").alias("template"), "segments", "done"))
         done.append(walked.where("done").select("host", "path", "template"))
         rest = walked.where("not done").drop("done")
         level += 1
@@ -95,7 +106,7 @@ def path_templates(paths: DataFrame, store: TableStore, *, min_pages: int = 20,
 
 
 def judge_urls(pages: DataFrame, rules: list[HostRule], *, max_blocked: float = 0.5, smoothing: float = 2.0,
-               min_pages: int = 20, store: TableStore | None = None, id_col: str = "page_id",
+               min_variety: float = 0.2, store: TableStore | None = None, id_col: str = "page_id",
                url_col: str = "url") -> DataFrame:
     """Each row's id, ``host``, ``path``, ``rule``, ``template``, ``blocked_share`` and ``verdict``.
 
@@ -111,7 +122,7 @@ def judge_urls(pages: DataFrame, rules: list[HostRule], *, max_blocked: float =
     split = pages.select(id_col, host.alias("host"), path.alias("path")).withColumns({"rule": rule, "ruled": verdict})
     paths = store.publish("paths", split.groupBy("host", "path").agg(
         F.count("*").alias("pages"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == BLOCK).alias("blocked")))
-    templates = path_templates(paths, store, min_pages=min_pages)
+    templates = path_templates(paths, store, min_variety=min_variety)
     labelled, blocked = paths.agg(F.sum("labelled"), F.sum("blocked")).first()
     usual = min((blocked or 0) / max(1, labelled or 0), max_blocked / 2)
     known = paths.join(templates, ["host", "path"])

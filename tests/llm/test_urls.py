@@ -36,3 +36,20 @@ def test_templates_extend_labels(spark):
     got = {r.page_id: (r.template, r.verdict) for r in judge_urls(pages, rules).collect()}
     assert {got[i] for i in range(60)} == {("/shop/*/ads/*", "block")}
     assert {got[i] for i in range(60, 120)} == {("/wiki/*", "allow")}
+
+
+def test_unlabelled_branches_stay_apart_at_any_size(spark):
+    # Made-up hosts of 4, 16 and 400 pages: /es/ and /fr/ are blocked, nothing is said about /de/ and /en/.
+    rows = [f"http://h{n}.net/{lang}/{i}{end}" for n in (1, 4, 100) for i in range(n) for lang, end in
+            (("es", ""), ("fr", "/"), ("de", ".html"), ("en", ""))]
+    rules = [HostRule("block", "net", "/es/"), HostRule("block", "net", "/fr/")]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert got == {i: "block" if "/es/" in u or "/fr/" in u else "allow" for i, u in enumerate(rows)}
+
+
+def test_few_labelled_pages_do_not_block_a_host(spark):
+    # A made-up host where two of many titles are blocked by name.
+    pages = spark.createDataFrame([(i, f"http://a.org/title-{i}") for i in range(12)], "page_id long, url string")
+    rules = [HostRule("block", "a.org", f"/title-{i}") for i in (2, 3)]
+    assert {r.page_id for r in judge_urls(pages, rules).collect() if r.verdict == "block"} == {2, 3}
