@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -56,19 +57,30 @@ class LanguageModel:
         return sum(np.array([len(c.compress(text[i:i + PIECE])) for c in tools]) for i in range(0, len(text), PIECE))
 
 
+def _dictionary(parts: set[bytes], size: int) -> bytes:
+    """At most ``size`` bytes with an equal share of each text; what short texts leave over goes to longer ones."""
+    left, taken = size, []
+    for n, part in enumerate(sorted(parts, key=lambda p: (len(p), p))):
+        taken.append(part[:max(0, left // (len(parts) - n) - 1)])
+        left -= len(taken[-1]) + 1
+    # In the order of a hash, as texts that begin alike would stand together otherwise.
+    return b"\n".join(sorted(taken, key=lambda p: blake2b(p).digest()))[:size]
+
+
 def learn(docs: DataFrame, *, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", per_language: int = 100,
           dictionary_bytes: int = 1 << 16, max_chars: int = 4000) -> LanguageModel:
     """Dictionaries of at most ``dictionary_bytes`` from about ``per_language`` texts of each language.
 
-    ``max_chars`` bounds what one text adds to its dictionary. Rows without language or text teach nothing.
+    Equal texts count once, and each has the same share of its dictionary. ``max_chars`` bounds what is read of one
+    text. Rows without language or text teach nothing.
     """
     counts = label_counts(docs, lang_col)
-    parts: dict[str, list[bytes]] = {lang: [] for lang in counts}
+    parts: dict[str, set[bytes]] = {lang: set() for lang in counts}
     for lang, text in labelled_sample(docs, docs, counts, label_col=lang_col, per_label=per_language, max_chars=max_chars,
                                       id_col=id_col, text_col=text_col):
-        parts[lang].append(_letters(text))
+        parts[lang].add(_letters(text))
     # Zstandard refuses content under eight bytes.
-    return LanguageModel({lang: b"\n".join(p)[:dictionary_bytes].ljust(8) for lang, p in parts.items() if p})
+    return LanguageModel({lang: _dictionary(p, dictionary_bytes).ljust(8) for lang, p in parts.items() if p})
 
 
 def classify(text: str, model: LanguageModel) -> tuple[str, float]:

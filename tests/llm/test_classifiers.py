@@ -28,6 +28,16 @@ def test_language_of_odd_rows(spark):
     assert language.identify(odd.limit(0), model).count() == 0
 
 
+def test_every_sample_text_is_in_the_dictionary(spark):
+    # Made-up texts: thirty long copies that sort first, and sixty others that begin with a word of their own.
+    own = [f"z{chr(97 + i // 26)}{chr(97 + i % 26)}q" for i in range(60)]
+    rows = ["aaa first " * 400] * 30 + [f"{w} " + "word " * (10 if i % 2 else 700) for i, w in enumerate(own)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(rows)], "doc_id long, text string, lang string")
+    sample = language.learn(docs).samples["en"]
+    assert all(w.encode() in sample for w in own)
+    assert 60_000 < len(sample) <= 1 << 16 and sample.count(b"aaa") < 400
+
+
 def test_toxicity_of_unseen_documents(spark):
     folder = os.environ["TEST_DATA_DIR"] + "/sf0.1"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
