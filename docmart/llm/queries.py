@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm import bpe, decontaminate, language, quality, simhash, substrings, token_store, toxicity, urls
+from docmart.llm import bpe, decontaminate, divergence, language, negatives, packing, quality, simhash, substrings, token_store, toxicity, urls
 from docmart.sources.store import TableStore
 
 
@@ -19,9 +19,9 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def _tokenizer() -> str:
-    """The word-level tokenizer among the public ones in the folder ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def _tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """One of the public tokenizers in the folder ``TOKENIZER_DIR`` names, the word-level one by default."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _held_out() -> Column:
@@ -97,3 +97,27 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = TableStore.for_run(spark).table_dir("tokens")
     shards = token_store.write_tokens(_table(spark, source_dir, "documents"), _tokenizer(), folder, end_id=1)
     return token_store.read_tokens(shards, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of other labels that score almost as high as the nearest ones of every hundredth row's own label.
+
+    Components are rounded down to 256ths, so that scores are exact. Every seventh row moves on to the next label.
+    """
+    x = lambda c: F.floor(256 * c.cast("double"))
+    finite = lambda c: ~F.isnan(c) & (F.abs(c) != float("inf"))
+    vectors = _table(spark, source_dir, "embeddings").select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda c: F.when(finite(c), x(c))).alias("embedding"))
+    return negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the pieces of every document stand in sequences of 2,048 tokens, with a checksum of their ids."""
+    packed = packing.pack(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"), length=2048, end_id=0)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that set each apart."""
+    return divergence.audit_sources(_table(spark, source_dir, "documents"), min_docs=10, top_terms=10)
