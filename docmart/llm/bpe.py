@@ -43,7 +43,7 @@ def split_words(text: str) -> list[str]:
     return text.split()
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     return [chr(b) if b in shown else chr(256 + b - sum(s < b for s in shown)) for b in range(256)]
@@ -66,7 +66,7 @@ class WordPieces:
         self.tokens = [""] * (1 + max([*vocabulary.values(), *self.special.values()]))
         for token, i in [*vocabulary.items(), *self.special.items()]:
             self.tokens[i] = token
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner, self.last = [vocabulary[c] for c in letters], [vocabulary[c + suffix] for c in letters]
         self.ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(model["merges"])}
         self.merged = [vocabulary[a + b] for a, b in model["merges"]]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from docmart.llm.arrow import small_batches, texts
-from docmart.llm.bpe import REMEMBERED
+from docmart.llm.bpe import REMEMBERED, byte_letters
 
 #: White space and the word after it. The four ASCII separators are white space to Python, but not to tokenizers.
 _WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -85,11 +86,29 @@ class WordEncoder:
         before = spec["pre_tokenizer"] or {}
         self._by_word = not spec["normalizer"] and before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"]
         self._special = [t["content"] for t in spec["added_tokens"]]
+        self._letters = dict(enumerate(byte_letters()))
         self._known: dict[str, bytes] = {}
 
     def _ids(self, given: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(given, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember new words. Plain ones go straight to the tokenizer's model, past its rules for dividing text."""
+        plain, rest = {}, []
+        for w in words:
+            core = w.rstrip(string.punctuation)
+            # Letters of the Latin blocks, with one space before them at most, are one part of a text; marks after them another.
+            if core[core[:1] == " ":].isalpha() and max(core) < "\u0250":
+                plain[w] = core
+            else:
+                rest.append(w)
+        marks = [m for m in {w[len(core):] for w, core in plain.items()} if m not in self._known]
+        self._known.update(zip(rest + marks, self._ids(rest + marks)))
+        model, known, letters = self._tokenizer.model.tokenize, self._known, self._letters
+        for w, core in plain.items():
+            ids = array("I", [t.id for t in model(core.encode().decode("latin-1").translate(letters))]).tobytes()
+            known[w] = ids + known[w[len(core):]] if len(core) < len(w) else ids
+
     def encode(self, text: str) -> bytes:
         if not self._by_word or any(s in text for s in self._special):
             return self._ids([text])[0]
@@ -101,8 +120,7 @@ class WordEncoder:
             unseen = set(words).difference(self._known)
             if len(self._known) + len(unseen) > REMEMBERED:
                 self._known, unseen = {}, set(words)
-            new = list(unseen)
-            self._known.update(zip(new, self._ids(new)))
+            self._learn(list(unseen))
             out.append(b"".join(map(self._known.__getitem__, words)))
             start = end
         return b"".join(out)
