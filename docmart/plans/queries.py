@@ -18,7 +18,8 @@ from docmart.operators.links import backlink_limited as _backlink_limited
 from docmart.operators.links import multi_id_rows
 from docmart.operators.merge import change_log, upsert_columns, upsert_documents
 from docmart.operators.normalize import coerce_audit_timestamps
-from docmart.plans import reports, upkeep
+from docmart.operators.similar import similar_names
+from docmart.plans import histories, overlaps, reports, upkeep
 from docmart.plans.enrichment import LABEL_COLUMNS
 from docmart.plans.warehouse import Warehouse
 from docmart.sources.files import export_jsonl, read_json_snapshot, scan_documents as _scan_documents
@@ -370,12 +371,12 @@ def dimension_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- streaming --------------------------------------------------------------------------
 
-def _stream(spark: SparkSession, source_dir: str, collection: str, store: TableStore | None) -> DataFrame:
+def _stream(spark: SparkSession, source_dir: str, collection: str, store: TableStore | None, after_batch=None) -> DataFrame:
     from docmart.plans.staging import FLATTEN
     from docmart.streaming.incremental import stream_load
     store = store or TableStore.for_run(spark)
     return stream_load(spark, collection_path(source_dir, collection), RAW_SCHEMAS[collection], FLATTEN[collection],
-                       TABLES[collection], store, store.table_dir(f"_checkpoints/{collection}"))
+                       TABLES[collection], store, store.table_dir(f"_checkpoints/{collection}"), after_batch=after_batch)
 
 
 def load_incremental(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -494,3 +495,61 @@ def quarantine_bad_json_lines(spark: SparkSession, source_dir: str) -> DataFrame
     loaded, aside = store.publish("lineas", good), store.publish("lineas_apartadas", bad)
     count = lambda df, name: df.agg(F.count(F.lit(1)).alias("lineas")).select(F.lit(name).alias("estado"), "lineas")
     return count(loaded, "cargada").unionByName(count(aside, "rechazada"))
+
+
+# -- changes over time ------------------------------------------------------------------------
+
+def entries_with_request_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each staged progress entry with its request's version, status and area as stored at the end of that night."""
+    wh = _wh(spark, source_dir)
+    return histories.entries_with_versions(wh.staged("avances"), wh.staged("peticions"), TABLES["peticions"], wh.store)
+
+
+def changes_per_night(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows that each night's load added to or changed in the five fact tables, with the changed columns."""
+    wh = _wh(spark, source_dir)
+    return reduce(DataFrame.unionByName, [histories.nightly_changes(wh.staged(c), TABLES[c]) for c in FACT_COLLECTIONS])
+
+
+def _closing(wh: Warehouse) -> DataFrame:
+    return histories.closing_status_ids(wh.lookup_table("catalogos").where("coleccion = 'avanceestados'"))
+
+
+def _open_days(wh: Warehouse) -> DataFrame:
+    return wh.store.publish("solicitudes_abiertas", histories.open_days(wh.current("peticions"), wh.current("avances"), _closing(wh))
+                            .select("_id", "area_id", "afectadas_ids", "abre", "cierra"))
+
+
+def open_requests_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests opened, closed and still open per area and day, with the highest backlog so far."""
+    return histories.backlog(_open_days(_wh(spark, source_dir)))
+
+
+def simultaneous_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per request, the others about one of its persons that were open at the same time."""
+    wh = _wh(spark, source_dir)
+    return overlaps.simultaneous_requests(_open_days(wh), wh.store)
+
+
+def overdue_requests(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Open requests on which nobody worked for more than 90 days, watched while progress entries stream in.
+
+    After each batch, the requests that are overdue by then are written to ``solicitudes_demoradas``. Given the store
+    of an earlier call, the stream resumes there, as in :func:`load_incremental`.
+    """
+    wh = Warehouse(spark, source_dir, store)
+    closing = wh.store.publish("estados_de_cierre", _closing(wh))
+    report = lambda entries: wh.store.publish("solicitudes_demoradas", histories.overdue_now(entries, closing, wh.store))
+    return histories.pauses(_stream(spark, source_dir, "avances", wh.store, report), closing, wh.store)
+
+
+def similar_person_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Affected persons whose name differs from another's by one or two typing errors."""
+    wh = _wh(spark, source_dir)
+    return similar_names(wh.current("personaafectadas"), wh.store)
+
+
+def distinct_persons_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct affected persons for every combination of area, status and channel and every subtotal."""
+    wh = _wh(spark, source_dir)
+    return reports.distinct_persons_cube(wh.current("peticions"), wh.enriched())

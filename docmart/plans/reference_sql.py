@@ -593,9 +593,81 @@ SELECT a._id, a.nombre, (SELECT count(*) FROM cur_requests r WHERE r.area_id = a
 FROM areas a"""
 
 
+ENTRIES_WITH_REQUEST_VERSION_SQL = with_ctes(STAGED_REQUESTS, STAGED_ENTRIES) + """,
+copies AS (SELECT DISTINCT _id, extraido_en, mongo_updated_at AS v, estado_id, area_id FROM staged_requests),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY extraido_en) AS rn FROM copies),
+stored AS (
+  SELECT _id, rn, extraido_en AS leida, v, estado_id, area_id, extraido_en AS desde FROM numbered WHERE rn = 1
+  UNION ALL
+  SELECT n._id, n.rn, n.extraido_en, CASE WHEN f.v <> n.v THEN n.v ELSE f.v END,
+    CASE WHEN f.v <> n.v THEN n.estado_id ELSE f.estado_id END, CASE WHEN f.v <> n.v THEN n.area_id ELSE f.area_id END,
+    CASE WHEN f.v <> n.v THEN n.extraido_en ELSE f.desde END
+  FROM stored f JOIN numbered n ON n._id = f._id AND n.rn = f.rn + 1)
+SELECT e._id, e.extraido_en, e.solicitud_id, s.v AS version, s.estado_id, s.area_id, s.desde
+FROM (SELECT DISTINCT _id, extraido_en, solicitud_id FROM staged_entries) e
+LEFT JOIN stored s ON s._id = e.solicitud_id AND s.rn = (
+  SELECT max(rn) FROM numbered n WHERE n._id = e.solicitud_id AND CAST(n.extraido_en AS DATE) <= CAST(e.extraido_en AS DATE))
+""".replace("\n,\ncopies", ",\ncopies")
+
+CLOSING = "(SELECT _id FROM catalogos WHERE coleccion = 'avanceestados' AND nombre IN ('Cerrada', 'Archivada'))"
+
+OVERDUE_REQUESTS_SQL = with_ctes(STAGED_ENTRIES, CURRENT_ENTRIES) + f""",
+e AS (SELECT solicitud_id, estado, fecha, lead(fecha) OVER (PARTITION BY solicitud_id ORDER BY fecha, _id) AS hasta,
+    max(fecha) OVER () AS ultima
+  FROM cur_entries WHERE solicitud_id IS NOT NULL AND fecha IS NOT NULL)
+SELECT solicitud_id, fecha AS desde, hasta FROM e
+WHERE coalesce(hasta, ultima) > fecha + INTERVAL 90 DAY AND (estado IS NULL OR estado NOT IN {CLOSING})
+""".replace("\n,\ne AS", ",\ne AS")
+
+OPEN_DAYS = f"""history AS (SELECT solicitud_id, fecha, bool_and(estado IN {CLOSING}) OVER (
+    PARTITION BY solicitud_id ORDER BY fecha DESC, _id DESC ROWS UNBOUNDED PRECEDING) AS closed_from_here
+  FROM cur_entries WHERE solicitud_id IS NOT NULL AND estado IS NOT NULL AND fecha IS NOT NULL),
+dated AS (SELECT _id, area_id, afectadas_ids, CAST(fechaIngreso AS DATE) AS abre,
+    (SELECT greatest(CAST(min(fecha) AS DATE), CAST(fechaIngreso AS DATE)) FROM history
+     WHERE solicitud_id = r._id AND closed_from_here HAVING count(*) > 0) AS cierra
+  FROM cur_requests r WHERE fechaIngreso IS NOT NULL)"""
+
+OPEN_REQUESTS_PER_DAY_SQL = with_ctes(STAGED_REQUESTS, CURRENT_REQUESTS, STAGED_ENTRIES, CURRENT_ENTRIES, OPEN_DAYS) + """,
+days AS (SELECT area_id, abre AS dia FROM dated UNION SELECT area_id, cierra FROM dated WHERE cierra IS NOT NULL),
+counted AS (SELECT area_id, dia,
+    (SELECT count(*) FROM dated r WHERE r.area_id IS NOT DISTINCT FROM d.area_id AND abre = dia) AS nuevas,
+    (SELECT count(*) FROM dated r WHERE r.area_id IS NOT DISTINCT FROM d.area_id AND cierra = dia) AS cerradas,
+    (SELECT count(*) FROM dated r WHERE r.area_id IS NOT DISTINCT FROM d.area_id AND abre <= dia AND (cierra IS NULL OR cierra > dia)) AS abiertas
+  FROM days d)
+SELECT *, max(abiertas) OVER (PARTITION BY area_id ORDER BY dia) AS maximo FROM counted
+""".replace("\n,\ndays", ",\ndays")
+
+SIMULTANEOUS_REQUESTS_SQL = with_ctes(STAGED_REQUESTS, CURRENT_REQUESTS, STAGED_ENTRIES, CURRENT_ENTRIES, OPEN_DAYS) + """,
+named AS (SELECT DISTINCT _id, abre, coalesce(cierra, DATE '9999-12-31') AS cierra, p
+  FROM dated, unnest(string_split(afectadas_ids, ',')) AS u(p) WHERE p <> ''),
+pairs AS (SELECT a._id, b._id AS otra, a.p FROM named a JOIN named b
+  ON a.p = b.p AND a._id <> b._id AND a.abre <= b.cierra AND b.abre <= a.cierra)
+SELECT d._id, count(DISTINCT otra) AS simultaneas, count(DISTINCT p) AS personas
+FROM dated d LEFT JOIN pairs ON pairs._id = d._id GROUP BY d._id
+""".replace("\n,\nnamed", ",\nnamed")
+
+
+def _cube_level(level: str) -> str:
+    chosen = ", ".join(c if c in level.split(",") else f"CAST(NULL AS VARCHAR) AS {c}" for c in ("area", "estado", "canal"))
+    return (f"SELECT '{level}' AS nivel, {chosen}, count(DISTINCT _id) AS solicitudes, count(DISTINCT p) AS personas "
+            f"FROM named GROUP BY {level or 'TRUE'}" + ("" if level else " HAVING count(*) > 0"))
+
+
+DISTINCT_PERSONS_CUBE_SQL = ENRICH + """,
+named AS (SELECT _id, area, estado, canal, unnest(CASE WHEN afectadas_ids = '' THEN [NULL]
+    ELSE list_transform(string_split(afectadas_ids, ','), lambda x: nullif(x, '')) END) AS p FROM enriched)
+""".replace("\n,\nnamed", ",\nnamed") + "\nUNION ALL ".join(
+    _cube_level(x) for x in ("area,estado,canal", "area,estado", "area,canal", "estado,canal", "area", "estado", "canal", ""))
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
+        "entries_with_request_version": ENTRIES_WITH_REQUEST_VERSION_SQL,
+        "overdue_requests": OVERDUE_REQUESTS_SQL,
+        "open_requests_per_day": OPEN_REQUESTS_PER_DAY_SQL,
+        "simultaneous_requests": SIMULTANEOUS_REQUESTS_SQL,
+        "distinct_persons_cube": DISTINCT_PERSONS_CUBE_SQL,
         "match_affected_persons": MATCH_AFFECTED_PERSONS_SQL,
         "status_history": STATUS_HISTORY_SQL,
         "read_stage_in_order": READ_STAGE_IN_ORDER_SQL,

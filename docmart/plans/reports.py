@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.functions.dates import days_between, month_start, parse_timestamp
+from docmart.functions.ids import id_pieces
 from docmart.operators.links import choose_request, list_pairs
 from docmart.plans.enrichment import Lookups
 
@@ -195,3 +197,27 @@ def shared_case_numbers(requests: DataFrame) -> DataFrame:
     return (requests.where(F.col("numero").isNotNull()).groupBy("numero")
             .agg(F.count(F.lit(1)).alias("solicitudes"), F.min("_id").alias("primera"), F.max("_id").alias("ultima"))
             .where(F.col("solicitudes") >= 2))
+
+
+def distinct_persons_cube(requests: DataFrame, enriched: DataFrame, by: tuple[str, ...] = ("area", "estado", "canal")) -> DataFrame:
+    """Requests and the distinct persons they name, for every combination of the labels in ``by`` and every subtotal.
+
+    Counts of persons can't be added up, but the combinations in which a person occurs can be gathered in one place.
+    So persons are shuffled once, for all levels. A person has at most one entry for each combination of labels.
+    """
+    labels = F.struct(*by)
+    labelled = requests.select("_id", "afectadas_ids").join(enriched.select("_id", labels.alias("x")), "_id")
+    levels = [[c for i, c in enumerate(by) if mask >> i & 1] for mask in reversed(range(1 << len(by)))]
+    kind = enriched.select(labels.alias("x")).schema["x"].dataType
+
+    def at(level: list[str]) -> Callable[[Column], Column]:
+        """What a combination of all labels is at a level."""
+        return lambda x: F.struct(F.lit(",".join(level)).alias("nivel"), *(
+            (x[c] if c in level else F.lit(None).cast(kind[c].dataType)).alias(c) for c in by))
+
+    named = (labelled.select("x", F.explode(id_pieces("afectadas_ids")).alias("persona")).groupBy("persona").agg(F.collect_set("x").alias("xs")))
+    persons = named.select(F.explode(F.flatten(F.array(*(F.array_distinct(F.transform("xs", at(level))) for level in levels)))).alias("g"),
+                           F.lit(0).alias("s"), F.lit(1).alias("p"))
+    counted = labelled.groupBy("x").agg(F.count(F.lit(1)).alias("s"))
+    totals = counted.select(F.explode(F.array(*(at(level)(F.col("x")) for level in levels))).alias("g"), "s", F.lit(0).alias("p"))
+    return totals.unionByName(persons).groupBy("g").agg(F.sum("s").alias("solicitudes"), F.sum("p").alias("personas")).select("g.*", "solicitudes", "personas")

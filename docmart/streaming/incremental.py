@@ -167,13 +167,14 @@ class CopyLogMerge:
 
 def stream_load(spark: SparkSession, source: str, raw_schema: T.StructType,
                 flatten: Callable[[DataFrame], DataFrame], spec: TableSpec, store: TableStore,
-                checkpoint: str, max_files_per_trigger: int = 1, file_glob: str = "*.parquet") -> DataFrame:
+                checkpoint: str, max_files_per_trigger: int = 1, file_glob: str = "*.parquet",
+                after_batch: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Drain the staged files of ``source`` into ``spec``'s table and return its final state.
 
     ``source`` is a single Parquet file, or a folder in which files match ``file_glob``.
     Runs with ``trigger(availableNow=True)``: every file present when the query starts is processed, in
     batches, and the query stops. Running it again with the same ``checkpoint`` resumes after the last
-    committed batch.
+    committed batch. ``after_batch`` is called with the table as it stands after each batch.
     """
     path, fs = store._fs(source)
     if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
@@ -183,7 +184,13 @@ def stream_load(spark: SparkSession, source: str, raw_schema: T.StructType,
               .option("pathGlobFilter", file_glob).parquet(source))
     flat = flatten(stream)
     sink = CopyLogMerge(store, spec, flat.schema)
-    query = (flat.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        sink(batch, batch_id)
+        if after_batch:
+            after_batch(sink.state())
+
+    query = (flat.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     sink.compact()
