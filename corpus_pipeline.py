@@ -16,7 +16,7 @@ from docmart.sources.store import TableStore
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, NULL and empty texts among them. Repeated rows are judged alike."""
     rejected = quality.judge(docs).where("not kept").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
@@ -37,13 +37,17 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
-    held = decontaminate.find_passages(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    """Drop documents that hold a benchmark passage.
+
+    Of the passages too short for alignment, only those of three words or more count: fewer occur by chance. NULL and
+    empty texts hold nothing, a repeated row shares its document's fate, and an empty benchmark drops nothing.
+    """
+    held = decontaminate.find_passages(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet")).where("coalesce(short_words, 3) >= 3")
     return docs.join(held.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Each remaining document's token ids."""
+    """Each remaining row's token ids: none for a NULL or empty text, and no rows for an empty table."""
     return bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).select("doc_id", "token_ids")
 
 
