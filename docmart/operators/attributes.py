@@ -12,13 +12,14 @@ ATTRIBUTE_COLUMNS = ("_id", "tipometadato_id", "detalle", "fecha")
 
 
 def explode_attributes(copies: DataFrame, parent_key: str = "_id", parent_alias: str = "avance_id",
-                       array_col: str = "metadatos", order: str | None = "extraido_en") -> DataFrame:
+                       array_col: str = "metadatos", order: str | None = "extraido_en", keep_order: bool = False) -> DataFrame:
     """One row per non-NULL array element, keyed by ``(parent_alias, pos)``.
 
     ``pos`` is the 0-based position; NULL elements and NULL or empty arrays
     give no rows. ``tipo`` becomes ``tipometadato_id`` and ``fecha`` the date
     in its first ten characters. With ``order`` set, each key keeps the
-    element from the copy with the greatest order that has it.
+    element from the copy with the greatest order that has it, and that
+    order too with ``keep_order``.
     """
     sel = [F.col(parent_key).alias(parent_alias)]
     if order is not None:
@@ -35,7 +36,7 @@ def explode_attributes(copies: DataFrame, parent_key: str = "_id", parent_alias:
     columns = [parent_alias, "pos", *ATTRIBUTE_COLUMNS]
     if order is None:
         return rows.select(*columns)
-    return latest_copy(rows, [parent_alias, "pos"], order, columns)
+    return latest_copy(rows, [parent_alias, "pos"], order, [*columns, *([order] if keep_order else [])])
 
 
 def latest_attributes(copies: DataFrame, order: str = "extraido_en") -> DataFrame:

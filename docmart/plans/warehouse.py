@@ -4,6 +4,8 @@
 ``source_dir`` and writes every table it builds to a :class:`TableStore`.
 Given a store that already holds loaded tables (last night's), the loads
 merge the new copies into them; a fresh store starts from empty tables.
+Exports may be loaded in any order, as long as the store still has the
+stages of those loaded before.
 Steps depend on each other only through published tables, so each step's
 plan starts from Parquet and a failed step leaves earlier tables in place.
 """
@@ -66,6 +68,7 @@ class Warehouse:
         self.derive = dict(derive or {})
         self._memo: dict[str, DataFrame] = {}
         self.rows_staged: dict[str, int] = {}
+        self._staged_span: dict[str, tuple] = {}
         self.rows_submitted: dict[str, int] = {}
 
     # -- inputs ---------------------------------------------------------------
@@ -106,11 +109,13 @@ class Warehouse:
             # The staged row count is observed while writing, with no extra job.
             seen = Observation(f"stage_{collection}")
             flat = derive_columns(FLATTEN[collection](self.raw(collection)), self.derive.get(collection))
-            flat = flat.observe(seen, F.count(F.lit(1)).alias("rows"))
+            order = TABLES[collection].order_col
+            flat = flat.observe(seen, F.count(F.lit(1)).alias("rows"), F.min(order).alias("first"), F.max(order).alias("last"))
             staged = self.store.publish(f"stage/{collection}", flat,
                                         max_records_per_file=self.load_params.max_records_per_file,
                                         compression=self.load_params.compression)
             self.rows_staged[collection] = int(seen.get["rows"])
+            self._staged_span[collection] = seen.get["first"], seen.get["last"]
             return staged
         return self._once(f"stage/{collection}", build)
 
@@ -122,7 +127,11 @@ class Warehouse:
             copies = self.staged(collection)
             stored = self.store.read(spec.table) if self.store.exists(spec.table) else None
             keep = lambda versions: self.store.publish(f"_scratch/{spec.table}_versions", versions)
-            if spec.version_col and stored is not None:
+            first, last = self._staged_span[collection]
+            until = self.store.read(f"{spec.table}_hasta").first()[0] if self.store.exists(f"{spec.table}_hasta") else None
+            if stored is not None and first is not None and (until is None or first <= until):
+                merged = self._reloaded(collection, stored, keep)
+            elif spec.version_col and stored is not None:
                 merged = upsert_if_changed(stored, copies, spec.key, spec.version_col, spec.order_col, keep=keep)
             elif spec.version_col:
                 merged = fold_copies(copies, spec.key, spec.order_col, spec.version_col, spec.columns, keep=keep)
@@ -131,11 +140,26 @@ class Warehouse:
             else:
                 merged = latest_copy(copies, spec.key, spec.order_col, spec.columns)
             table = self.store.publish(spec.table, merged)
+            loaded = max((x for x in (until, last) if x is not None), default=None)
+            self.store.publish(f"{spec.table}_hasta", self.spark.createDataFrame([(loaded,)], "hasta timestamp_ntz"))
             self.rows_submitted[spec.table] = self.rows_staged[collection]
             log.info("%s: %d staged rows submitted", spec.table, self.rows_submitted[spec.table])
             return table
         return self._once(spec.table, build)
 
+    def _reloaded(self, collection: str, stored: DataFrame, keep) -> DataFrame:
+        """The stored table after an export that isn't later than all before it.
+
+        A copy that the merge once passed over may count now. So the rows of the export's keys are made afresh from
+        all copies staged so far.
+        """
+        spec, copies = TABLES[collection], self.staged(collection)
+        touched = copies.select(spec.key).distinct()
+        staged = self.spark.read.schema(copies.schema).parquet(*self.store.versions(f"stage/{collection}")).join(touched, spec.key, "left_semi")
+        fresh = (fold_copies(staged, spec.key, spec.order_col, spec.version_col, spec.columns, keep=keep) if spec.version_col
+                 else latest_copy(staged, spec.key, spec.order_col, spec.columns))
+        return stored.join(touched, spec.key, "left_anti").unionByName(fresh)
+
     def attributes(self, collection: str) -> DataFrame:
         """The child attribute table of ``avances`` (``metadatos``) or ``peticions`` (``solicitudmetadatos``)."""
         parent = "avance_id" if collection == "avances" else "solicitud_id"
@@ -143,10 +167,11 @@ class Warehouse:
 
         def build():
             copies = self.raw(collection).select("_id", "metadatos", "extraido_en")
-            fresh = explode_attributes(copies, parent_alias=parent)
+            # The stored rows keep their copy's time, by which an older export that comes later is told.
+            fresh = explode_attributes(copies, parent_alias=parent, keep_order=True)
             if self.store.exists(table):
-                fresh = upsert_by_key(self.store.read(table), fresh, [parent, "pos"])
-            return self.store.publish(table, fresh)
+                fresh = latest_copy(self.store.read(table).unionByName(fresh), [parent, "pos"], "extraido_en", fresh.columns)
+            return self.store.publish(table, fresh).drop("extraido_en")
         return self._once(table, build)
 
     # -- linking and enrichment -----------------------------------------------

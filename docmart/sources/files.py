@@ -193,14 +193,18 @@ def read_jsonl_lenient(spark: SparkSession, path: str, fields: str | T.StructTyp
 def split_json_lines(lines: DataFrame, text_col: str, fields: str | T.StructType) -> tuple[DataFrame, DataFrame]:
     """Rows whose text is exactly one JSON object, with its fields in place of the text, and all other rows.
 
-    Each text is parsed as the only element of a list, so a second object after the first makes the line bad.
+    White space around the object doesn't matter. Each text is parsed as the first element of a list, and a closing
+    element has to come back as the second one. So a further object makes the line bad, and so does anything after a
+    bracket that would end the list. The closing element depends on the text, which therefore can't hold it.
     """
     schema = T.StructType.fromDDL(fields) if isinstance(fields, str) else fields
-    text = F.trim(F.coalesce(text_col, F.lit("")))
+    text = F.btrim(F.coalesce(text_col, F.lit("")), F.lit(" \t\n\r"))
+    mark = F.xxhash64(text)
     options = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("_fin", T.LongType())]))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_fin":'), mark.cast("string"), F.lit("}]")), marked, options)
     rows = lines.withColumn("_parsed", parsed)
-    ok = F.coalesce(text.startswith("{") & (F.size("_parsed") == 1) & F.get("_parsed", 0).isNotNull(), F.lit(False))
+    ok = F.coalesce(text.startswith("{") & (F.size("_parsed") == 2) & F.get("_parsed", 0).isNotNull() & (F.get("_parsed", 1)["_fin"] == mark), F.lit(False))
     rest = [c for c in lines.columns if c != text_col]
-    good = rows.where(ok).select(*rest, F.get("_parsed", 0).alias("_o")).select(*rest, "_o.*")
+    good = rows.where(ok).select(*rest, F.get("_parsed", 0).alias("_o")).select(*rest, *(F.col("_o")[f.name].alias(f.name) for f in schema.fields))
     return good, rows.where(~ok).select(*lines.columns)

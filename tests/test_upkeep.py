@@ -8,6 +8,8 @@ import pytest
 
 from docmart.plans import queries, upkeep
 from docmart.plans.staging import flatten_requests
+from docmart.plans.warehouse import Warehouse
+from docmart.sources.files import split_json_lines
 from docmart.sources.store import TableStore
 
 
@@ -84,6 +86,38 @@ def test_json_lines_are_good_where_a_strict_parser_takes_them(spark, small_dir):
     assert got == {"cargada": good, "rechazada": total - good}
 
 
+def test_malformed_json_lines_are_told_by_a_strict_parser(spark):
+    # Made-up lines, most of them deliberately damaged.
+    texts = ['{"_id":"a"}', '\t{"_id":"a"} \r', '{"_id":"a"}] garbage', '{"_id":"a"}]', '{"_id":"a"},{"_id":"b"}', '{"_id":"a"}{"_id":"b"}', '{"_id":"a"',
+             '{"_id":"a', '{"_id":"a"}}', "{'_id':'a'}", '{"_id":"a",}', '{"_id":"a\tb"}', '["a"]', '"a"', "", " ", None, "{}", '{"other":[1,{"x":"]"}]}',
+             '{"_id":"a"},{"_fin":1}] x', '{"_id":null}', "\u00a0{}", '{"_id":"a"} // x']
+    good, bad = split_json_lines(spark.createDataFrame(list(enumerate(texts)), "n int, text string"), "text", "_id string")
+    want = {}
+    for n, text in enumerate(texts):
+        try:
+            if isinstance(row := json.loads(text or ""), dict):
+                want[n] = row.get("_id")
+        except ValueError:
+            pass
+    assert {r.n: r["_id"] for r in good.collect()} == want and len(want) == 5
+    assert {r.n: r.text for r in bad.collect()} == {n: t for n, t in enumerate(texts) if n not in want}
+
+
+def test_exports_load_in_any_order(spark, small_dir):
+    exports, nights = {}, range(6, 10)
+    for night in nights:
+        exports[night] = tempfile.mkdtemp(prefix="export-")
+        for c in ("peticions", "avances"):
+            spark.read.parquet(f"{small_dir}/{c}.parquet").where(f"day(extraido_en) = {night}").write.mode("overwrite").parquet(f"{exports[night]}/{c}.parquet")
+    tables = lambda wh: [sorted(map(str, df.collect())) for df in (wh.current("peticions"), wh.current("avances"), wh.attributes("avances"))]
+    want = tables(Warehouse(spark, small_dir, TableStore(spark, tempfile.mkdtemp(prefix="whole-"))))
+    for order in ((6, 7, 8, 9), (7, 8, 9, 6), (9, 7, 6, 8)):
+        store = TableStore(spark, tempfile.mkdtemp(prefix="nights-"))
+        for night in order:
+            got = tables(Warehouse(spark, exports[night], store))
+        assert got == want, order
+
+
 def test_documents_merge_field_by_field(spark, small_dir):
     rows = {(r["_id"], r.extraido_en): r.asDict(recursive=True) for r in spark.read.parquet(f"{small_dir}/peticions.parquet").collect()}
     want, night = {}, {}
