@@ -164,7 +164,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int, max_distance: int, s
     stars = connected_components(fingerprint_links(groups, max_distance), store)
     linked = groups.join(stars, groups["fingerprint"] == stars["node"], "left").select(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first_id")
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Written first, so that the join can split the largest group.
+    smallest = store.publish("smallest_ids", linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
     by_fingerprint = store.publish("components", linked.join(smallest, "root").select("fingerprint", "component_id"))
     return rows.join(by_fingerprint, "fingerprint").select(
         id_col, F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

@@ -64,24 +64,29 @@ def path_templates(paths: DataFrame, store: TableStore, *, min_variety: float =
       so many of these are there that their share is known to within a half.
     - Elsewhere only labelled segments become ``*``; one without labels has nothing to compare and stays apart.
 
-    A named segment with a single path isn't divided further; its template ends in ``/**``. Every level is
-    aggregated with partial sums and written, so the largest host isn't gathered.
+    A named segment with a single path isn't divided further; its template ends in ``/**``. Levels at which all paths
+    of a node go on alike are passed in one step, so there are only as many rounds as levels with branches. Every
+    level is aggregated with partial sums and written, so the largest host isn't gathered.
     """
     node = ["host", "template", "last"]
     width = math.sqrt(math.log(2 / (1 - confidence)) / 2)
     rest = paths.select("host", "path", "labelled", "blocked", F.lit("").alias("template"),
                         F.split(F.regexp_replace("path", "^/", ""), "/", -1).alias("segments"))
     done, level = [], 0
-    while True:
-        rest = store.publish(f"paths_{level}", rest.withColumns({
-            "segment": F.get("segments", F.lit(level)), "last": F.size("segments") == level + 1}))
-        if rest.isEmpty():
-            break
+    while not (rest := store.publish(f"paths_{level}", rest)).isEmpty():
+        # What the first and the last of a node's paths in order have in common, all of them have.
+        ends = rest.groupBy("host", "template").agg(F.min("segments").alias("low"), F.max("segments").alias("high"), F.min(F.size("segments")).alias("shortest"))
+        differ = F.array_position(F.transform(F.sequence(F.lit(0), F.col("shortest") - 1), lambda i: F.get("low", i) == F.get("high", i)), False).cast("int")
+        shared = store.publish(f"shared_{level}", ends.select("host", "template", F.when(differ == 0, F.col("shortest")).otherwise(differ).alias("at")))
+        rest = store.publish(f"branches_{level}", rest.join(shared, ["host", "template"]).select(
+            "host", "path", "labelled", "blocked", F.concat_ws("/", F.array("template"), F.slice("segments", F.lit(1), F.col("at") - 1)).alias("template"),
+            F.slice("segments", F.col("at"), F.size("segments")).alias("segments"))
+            .withColumns({"segment": F.get("segments", F.lit(0)), "last": F.size("segments") == 1}))
         parts = store.publish(f"segments_{level}", rest.groupBy(*node, "segment").agg(
             F.count("*").alias("paths"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
-        nodes = parts.groupBy(*node).agg(
+        nodes = store.publish(f"nodes_{level}", parts.groupBy(*node).agg(
             F.sum("paths").alias("all_paths"), F.count("*").alias("all_segments"), F.count_if(F.col("labelled") > 0).alias("told"),
-            F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
+            F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked")))
         others, others_blocked = F.col("all_labelled") - F.col("labelled"), F.col("all_blocked") - F.col("blocked")
         apart = F.abs(F.try_divide("blocked", "labelled") - F.try_divide(others_blocked, others))
         bound = width * (F.sqrt(F.try_divide(F.lit(1.0), "labelled")) + F.sqrt(F.try_divide(F.lit(1.0), others)))
@@ -97,7 +102,7 @@ def path_templates(paths: DataFrame, store: TableStore, *, min_variety: float =
         walked = store.publish(f"named_{level}", rest.join(named, [*node, "segment"]).select(
             "host", "path", "labelled", "blocked", F.concat("template", F.lit("/"), "name").alias("template"), "segments", "done"))
         done.append(walked.where("done").select("host", "path", "template"))
-        rest = walked.where("not done").drop("done")
+        rest = walked.where("not done").withColumn("segments", F.slice("segments", F.lit(2), F.size("segments"))).drop("done")
         level += 1
     out = paths.select("host", "path", F.lit("").alias("template")).limit(0)
     for part in done:
@@ -126,8 +131,8 @@ def judge_urls(pages: DataFrame, rules: list[HostRule], *, max_blocked: float =
     labelled, blocked = paths.agg(F.sum("labelled"), F.sum("blocked")).first()
     usual = min((blocked or 0) / max(1, labelled or 0), max_blocked / 2)
     known = paths.join(templates, ["host", "path"])
-    shares = known.groupBy("host", "template").agg(
-        ((F.sum("blocked") + smoothing * usual) / (F.sum("labelled") + smoothing)).alias("blocked_share"))
+    shares = store.publish("template_shares", known.groupBy("host", "template").agg(
+        ((F.sum("blocked") + smoothing * usual) / (F.sum("labelled") + smoothing)).alias("blocked_share")))
     by_path = store.publish("path_shares", known.join(shares, ["host", "template"]).select(
         "host", "path", "template", "blocked_share"))
     learnt = F.when(F.col("blocked_share") > max_blocked, BLOCK).otherwise(ALLOW)

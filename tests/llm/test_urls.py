@@ -1,6 +1,9 @@
 """Host rules against a plain reading of the URL, and templates on a small made-up site."""
 
+import os
+
 from docmart.llm.urls import HostRule, judge_urls
+from docmart.sources.store import TableStore
 
 RULES = [HostRule("allow", "com"), HostRule("block", "example.com", "/en/"), HostRule("allow", "www.example.com", "/en/"),
          HostRule("block", "net", "/es/")]
@@ -53,3 +56,14 @@ def test_few_labelled_pages_do_not_block_a_host(spark):
     pages = spark.createDataFrame([(i, f"http://a.org/title-{i}") for i in range(12)], "page_id long, url string")
     rules = [HostRule("block", "a.org", f"/title-{i}") for i in (2, 3)]
     assert {r.page_id for r in judge_urls(pages, rules).collect() if r.verdict == "block"} == {2, 3}
+
+
+def test_long_paths_take_no_more_rounds_than_they_have_branches(spark, tmp_path):
+    # Made-up URLs of 500 segments that part at the third and at the last one.
+    deep = "/".join(f"s{i}" for i in range(496))
+    rows = [f"http://a.org/x/y/{a}/{deep}/{b}" for a in ("one", "two") for b in range(3)] + [f"http://b.org/{deep}/{deep}", "http://a.org/x/y", "http://a.org/"]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    rules = [HostRule("block", "a.org", "/x/y/one/")]
+    got = {r.page_id: r.verdict for r in judge_urls(pages, rules, store=TableStore(spark, str(tmp_path))).collect()}
+    assert got == {i: "block" if i < 3 else "allow" for i in range(len(rows))}
+    assert len([d for d in os.listdir(tmp_path) if d.startswith("branches_")]) <= 4
