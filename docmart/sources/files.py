@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -154,9 +155,10 @@ def scan_skip_bad_files(spark: SparkSession, folder: str, schema: T.StructType)
     decoded = F.xxhash64(*(F.col(f"`{c}`") for c in schema.names)) >= F.lit(-2**63)
     loaded = rows.groupBy(F.col("_file").alias("archivo")).agg(F.count_if(decoded).alias("filas"))
     declared = rows.groupBy(F.col("_file").alias("archivo")).agg(F.count(F.lit(1)).alias("filas_archivo"))
-    # Only files that gave no row are opened to tell an empty one from a damaged one.
-    silent = files.join(declared, "archivo", "left_anti").select("archivo", "content")
-    empty = silent.mapInArrow(_readable, "archivo string").select("archivo", F.lit(0).cast("long").alias("vacio"))
+    # Only files that gave no row are opened to tell an empty one from a damaged one. Their names are found first.
+    silent = [re.sub(r"([\\\[\]{}*?])", r"\\\1", r[0]) for r in files.select("archivo").join(declared, "archivo", "left_anti").collect()]
+    opened = spark.read.format("binaryFile").load(silent).select(F.col("path").alias("archivo"), "content") if silent else files.select("archivo", "content").limit(0)
+    empty = opened.mapInArrow(_readable, "archivo string").select("archivo", F.lit(0).cast("long").alias("vacio"))
     report = (files.select("archivo").join(loaded, "archivo", "left").join(declared, "archivo", "left").join(empty, "archivo", "left")
               .select("archivo", F.coalesce("filas", F.lit(0)).alias("filas"), F.coalesce("filas_archivo", "vacio").alias("filas_archivo")))
     return rows.drop("_file"), report.withColumn(
