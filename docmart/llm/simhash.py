@@ -4,13 +4,14 @@ Two fingerprints at most d bits apart have a value between them that is at most
 from either. So every distinct fingerprint emits all values within that half radius, and fingerprints
 that share a value collide. Values are dealt out by their first bits: one row carries a fingerprint
 together with all its values under one prefix, which keeps the shuffle at 79 rows for each distinct
-fingerprint instead of 2,081. The values themselves are formed and matched where they arrive.
+fingerprint instead of 2,081. The values themselves are formed and matched where they arrive. A prefix that
+too many fingerprints reach is dealt out by further bits, so that no task's share grows with the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -25,6 +26,8 @@ from docmart.sources.store import TableStore
 
 BITS = 64
 PREFIX_BITS = 12
+#: Further bits by which a crowded prefix is dealt out.
+MORE_BITS = 4
 #: Values formed at once; a larger block is first split by its next bit.
 BLOCK = 1 << 21
 SEED = 42
@@ -126,27 +129,52 @@ def _join(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             labels[:] = labels[labels]
 
 
-def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
+def _deal(rows: DataFrame, bits: int, more: int, radius: int) -> DataFrame:
+    """Each fingerprint once under every prefix, ``more`` bits longer, that values within its remaining flips have.
+
+    ``left`` is what remains of ``radius`` flips after those that the prefix took.
+    """
+    flips = F.array(*(F.struct(F.lit(int(m)).alias("mask"), F.lit(k).alias("n")) for k in range(radius + 1) for m in _flips(more, k)))
+    own = F.shiftrightunsigned("fingerprint", BITS - bits - more).bitwiseAND(F.lit((1 << more) - 1))
+    return rows.select("*", F.explode(F.filter(flips, lambda f: f["n"] <= F.col("left"))).alias("flip")).select(
+        "fingerprint", F.lit(bits + more).alias("bits"), F.shiftleft("prefix", more).bitwiseOR(own.bitwiseXOR(F.col("flip.mask"))).alias("prefix"),
+        (F.col("left") - F.col("flip.n")).alias("left"))
+
+
+def dealt_fingerprints(distinct: DataFrame, radius: int, store: TableStore, crowded: int) -> DataFrame:
+    """``(fingerprint, bits, prefix, left)``: groups that hold all values near each fingerprint, by their first bits.
+
+    A group of over ``crowded`` rows is replaced by groups with longer prefixes, until none is left.
+    """
+    rows = _deal(distinct.select("fingerprint", F.lit(0).cast("long").alias("prefix"), F.lit(radius).alias("left")), 0, PREFIX_BITS, radius)
+    done, bits = [], PREFIX_BITS
+    while bits + MORE_BITS <= BITS:
+        full = store.publish(f"crowded_{bits}", rows.groupBy("prefix").count().where(F.col("count") > crowded).select("prefix"))
+        if full.isEmpty():
+            break
+        done.append(rows.join(full, "prefix", "left_anti").select(*rows.columns))
+        rows = _deal(rows.join(full, "prefix", "left_semi"), bits, MORE_BITS, radius)
+        bits += MORE_BITS
+    return reduce(DataFrame.unionByName, [*done, rows])
+
+
+def fingerprint_links(distinct: DataFrame, max_distance: int, store: TableStore, crowded: int = 1 << 19) -> DataFrame:
     """Links ``(a, b)`` that join all fingerprints at most ``max_distance`` bits apart, directly or in steps.
 
     Each prefix yields at most one link for a fingerprint it holds, however many others are near it.
     """
     radius = (max_distance + 1) // 2
-    masks = [int(m) for k in range(radius + 1) for m in _flips(PREFIX_BITS, k)]
-    dealt = distinct.select("fingerprint", F.explode(F.array(*map(F.lit, masks))).alias("mask")).select(
-        "fingerprint", F.shiftrightunsigned("fingerprint", BITS - PREFIX_BITS).bitwiseXOR(F.col("mask")).cast("int").alias("prefix"))
 
     def link(key: tuple, table: pa.Table) -> pa.Table:
         fp = table.column("fingerprint").to_numpy().view(np.uint64)
-        spent = np.bitwise_count((fp >> np.uint64(BITS - PREFIX_BITS)) ^ np.uint64(key[0].as_py())).astype(np.int64)
         labels = np.arange(len(fp))
-        for a, b in _collisions(fp, radius - spent, BITS - PREFIX_BITS, radius, max_distance):
+        for a, b in _collisions(fp, table.column("left").to_numpy().astype(np.int64), BITS - key[0].as_py(), radius, max_distance):
             near = np.bitwise_count(fp[a] ^ fp[b]) <= max_distance
             _join(labels, a[near], b[near])
         moved = labels != np.arange(len(fp))
         return pa.table({"a": fp[moved].view(np.int64), "b": fp[labels[moved]].view(np.int64)})
 
-    return dealt.groupBy("prefix").applyInArrow(link, "a long, b long")
+    return dealt_fingerprints(distinct, radius, store, crowded).groupBy("bits", "prefix").applyInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int, max_distance: int, store: TableStore | None = None,
@@ -161,7 +189,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int, max_distance: int, s
     store = store or TableStore.for_run(docs.sparkSession)
     rows = store.publish("fingerprints", fingerprints(docs, shingle_words, id_col, text_col))
     groups = store.publish("groups", rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")))
-    stars = connected_components(fingerprint_links(groups, max_distance), store)
+    stars = connected_components(fingerprint_links(groups, max_distance, store), store)
     linked = groups.join(stars, groups["fingerprint"] == stars["node"], "left").select(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first_id")
     # Written first, so that the join can split the largest group.

@@ -4,7 +4,8 @@ import random
 
 import xxhash
 
-from docmart.llm.simhash import fingerprint, near_duplicates
+from docmart.llm.simhash import dealt_fingerprints, fingerprint, fingerprint_links, near_duplicates
+from docmart.sources.store import TableStore
 
 
 def plain_fingerprint(text, size):
@@ -77,6 +78,22 @@ def test_large_blocks_are_split(spark, monkeypatch):
     assert linked() == whole == all_pairs_groups([int(x) for x in fp], 4)
 
 
+def test_crowded_prefixes_are_dealt_out_by_further_bits(spark, tmp_path):
+    rng = random.Random(9)
+    store = TableStore(spark, str(tmp_path))
+    bases = [0xABC << 52 | rng.getrandbits(52) for _ in range(60)]
+    prints = sorted({b ^ sum(1 << i for i in rng.sample(range(64), rng.randint(0, 3))) for b in bases for _ in range(6)})
+    signed = [(p - (1 << 64) if p >> 63 else p,) for p in prints]
+    distinct = spark.createDataFrame(signed, "fingerprint long")
+    sizes = dealt_fingerprints(distinct, 2, store, 40).groupBy("bits", "prefix").count().collect()
+    assert max(r["count"] for r in sizes) <= 40 and len({r.bits for r in sizes}) > 2
+    groups = list(range(len(prints)))
+    for r in fingerprint_links(distinct, 4, store, 40).collect():
+        low, high = sorted(groups[prints.index(x % (1 << 64))] for x in r)
+        groups = [low if x == high else x for x in groups]
+    assert groups == all_pairs_groups(prints, 4)
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(7, "a b c d e"), (7, "a b c d e"), (None, "A b c d e"), (3, "q r s t u")],
                                  "doc_id long, text string")
