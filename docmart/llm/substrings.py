@@ -5,7 +5,7 @@ their smallest word sequence (of ``anchor_words`` words) form one path segment,
 words gives about n / 20 rows instead of n. A segment whose anchor is followed by the same words everywhere
 has no branch and is settled whole, by joining it with the first document that holds it. Only where paths
 branch, which is where a shared passage starts, ends or was edited, are segments opened into single windows.
-Segments match only if the anchor's hash and a digest of all their words at both places agree.
+Segments and windows match only if their hash and a digest of all their words at both places agree.
 """
 
 from __future__ import annotations
@@ -59,6 +59,14 @@ def _least(h: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(h[:len(h) - (size - width)], h[size - width:])
 
 
+def _digests(words: list[bytes], first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A digest of all words of each run that starts at the ``first``-th word."""
+    joined = b" ".join(words)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+    begins = np.concatenate(([0], ends[:-1] + 1))
+    return np.array([xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in zip(begins[first].tolist(), ends[first + size - 1].tolist())], np.uint64)
+
+
 def segments(text: bytes, span: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A text's path segments: anchor hash, digest of all words, first window, number of windows."""
     words = text.split()
@@ -68,12 +76,7 @@ def segments(text: bytes, span: int, anchor: int) -> tuple[np.ndarray, np.ndarra
     least = _least(_rolling(_tokens(words), anchor), span - anchor + 1)
     start = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
     windows = np.diff(np.append(start, len(least)))
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    begins = np.concatenate(([0], ends[:-1] + 1))
-    digest = [xxhash.xxh3_64_intdigest(joined[a:b])
-              for a, b in zip(begins[start].tolist(), ends[start + windows + span - 2].tolist())]
-    return least[start], np.array(digest, np.uint64), start, windows
+    return least[start], _digests(words, start, windows + span - 1), start, windows
 
 
 def _segment_table(docs: DataFrame, span: int, anchor: int, id_col: str, text_col: str) -> DataFrame:
@@ -97,7 +100,7 @@ def _segment_table(docs: DataFrame, span: int, anchor: int, id_col: str, text_co
 
 
 def _window_table(docs: DataFrame, opened: DataFrame, span: int, id_col: str, text_col: str) -> DataFrame:
-    """``(window, doc, start)`` of every window of the opened segments."""
+    """``(window, words, doc, start)`` of every window of the opened segments."""
     places = opened.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("places"))
     held = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(places, "doc")
 
@@ -105,13 +108,14 @@ def _window_table(docs: DataFrame, opened: DataFrame, span: int, id_col: str, te
         for b in batches:
             places = b.column("places").to_pylist()
             for i, text in enumerate(text_bytes(b)):
-                h = _rolling(_tokens(text.split()), span)
+                words = text.split()
+                h = _rolling(_tokens(words), span)
                 at = np.unique(np.concatenate([np.arange(p["start"], p["start"] + p["windows"]) for p in places[i]]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(h[at].view(np.int64)), b.column("doc").take(pa.array(np.full(len(at), i))),
-                     pa.array(at.astype(np.int32))], ["window", "doc", "start"])
+                    [pa.array(h[at].view(np.int64)), pa.array(_digests(words, at, np.int64(span)).view(np.int64)),
+                     b.column("doc").take(pa.array(np.full(len(at), i))), pa.array(at.astype(np.int32))], ["window", "words", "doc", "start"])
 
-    return held.mapInArrow(run, f"window long, doc {docs.schema[id_col].dataType.simpleString()}, start int")
+    return held.mapInArrow(run, f"window long, words long, doc {docs.schema[id_col].dataType.simpleString()}, start int")
 
 
 def repeated_spans(docs: DataFrame, *, span_words: int = 50, anchor_words: int = 12, store: TableStore | None = None,
@@ -129,9 +133,9 @@ def repeated_spans(docs: DataFrame, *, span_words: int = 50, anchor_words: int =
         "doc", "start", "windows", "branches", (F.col("first_doc") < F.col("doc")).alias("repeats")))
     opened = store.publish("windows", _window_table(docs, placed.where("branches and not repeats"), span_words, id_col, text_col))
     first_window = store.publish("first_windows", (
-        opened.groupBy("window").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+        opened.groupBy("window", "words").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
         .where("first_doc < last_doc").drop("last_doc")))
-    later = opened.join(first_window, "window").where("first_doc < doc").select("doc", "start", F.lit(1).alias("windows"))
+    later = opened.join(first_window, ["window", "words"]).where("first_doc < doc").select("doc", "start", F.lit(1).alias("windows"))
     return placed.where("repeats").select("doc", "start", "windows").unionByName(later)
 
 
