@@ -75,11 +75,21 @@ class EliasFano:
         near = int.from_bytes(self.low[start // 8:(start + self.low_bits + 7) // 8].tobytes(), "little")
         return (high << self.low_bits) | (near >> start % 8 & ((1 << self.low_bits) - 1))
 
-    def all(self) -> np.ndarray:
-        """Every number."""
-        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[:self.size] - np.arange(self.size)
-        low = np.unpackbits(self.low, count=self.size * self.low_bits, bitorder="little").reshape(self.size, self.low_bits)
-        return (high << self.low_bits) + low @ (np.int64(1) << np.arange(self.low_bits, dtype=np.int64))
+    def range(self, first: int, last: int) -> np.ndarray:
+        """The numbers from the ``first``-th up to but not with the ``last``-th, decoded from their own bytes alone."""
+        last = min(last, self.size)
+        if first >= last:
+            return np.zeros(0, np.int64)
+        known, until = first // SELECT_STEP, -(-last // SELECT_STEP)
+        begin = int(self.selects[known]) // 8
+        end = int(self.selects[until]) // 8 + 1 if until < len(self.selects) else len(self.high)
+        ones = np.flatnonzero(np.unpackbits(self.high[begin:end], bitorder="little")) + 8 * begin
+        skip = int(np.searchsorted(ones, self.selects[known])) + first - known * SELECT_STEP
+        high = ones[skip:skip + last - first] - np.arange(first, last)
+        start, stop = first * self.low_bits, last * self.low_bits
+        bits = np.unpackbits(self.low[start // 8:(stop + 7) // 8], bitorder="little")[start % 8:][:stop - start]
+        low = bits.reshape(last - first, self.low_bits) @ (np.int64(1) << np.arange(self.low_bits, dtype=np.int64))
+        return (high << self.low_bits) + low
 
     def parts(self) -> list[np.ndarray]:
         return [self.low, self.high, self.selects]
@@ -145,8 +155,11 @@ class Shard:
             lists.append(EliasFano(n, low_bits, *parts))
         self.ends, self.names = lists
 
-    def doc_ids(self) -> list[int | None]:
-        return [None] * self.unnamed + (self.names.all() + self.base).tolist()
+    def doc_ids(self, first: int, last: int) -> list[int | None]:
+        """The ids of the ``first``-th document up to but not with the ``last``-th."""
+        unnamed = max(0, min(last, self.unnamed) - first)
+        named = self.names.range(max(0, first - self.unnamed), max(0, last - self.unnamed))
+        return [None] * unnamed + (named + self.base).tolist()
 
     def bounds(self, i: int) -> tuple[int, int]:
         """Where the i-th document's ids begin and end in the shard, by two selects."""
@@ -263,13 +276,13 @@ def read_tokens(shards: DataFrame, folder: str, *, docs_at_once: int = 1000) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
             shard = Shard(folder, row["file"])
-            names, ends = shard.doc_ids(), np.concatenate(([0], shard.ends.all()))
             for i in range(0, shard.n_docs, docs_at_once):
-                at = ends[i:i + docs_at_once + 1]
+                last = min(i + docs_at_once, shard.n_docs)
+                at = np.concatenate(([shard.bounds(i)[0]], shard.ends.range(i, last)))
                 ids = shard.ids(int(at[0]), int(at[-1]))
                 packed = [ids[a:b].tobytes() for a, b in zip((at[:-1] - at[0]).tolist(), (at[1:] - at[0]).tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[i:i + docs_at_once], pa.int64()), pa.array(at[:-1] + row["start"]), pa.array(np.diff(at)),
+                    [pa.array(shard.doc_ids(i, last), pa.int64()), pa.array(at[:-1] + row["start"]), pa.array(np.diff(at)),
                      pa.array(packed, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
     # One task for each file: the list is short, the files are not.

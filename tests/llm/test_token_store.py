@@ -17,7 +17,9 @@ def test_elias_fano_returns_every_number():
     for values in ([], [0], [7], [0, 0, 0], [5, 5, 5, 10**12], np.sort(rng.integers(0, 10**9, 3000)), np.arange(2000),
                    np.cumsum(rng.integers(0, 3, 1000)), [2**62, 2**62 + 1]):
         coded = EliasFano.build(np.array(values, np.int64))
-        assert coded.all().tolist() == [coded[i] for i in range(coded.size)] == list(values)
+        assert coded.range(0, coded.size).tolist() == [coded[i] for i in range(coded.size)] == list(values)
+        for first, last in rng.integers(0, len(values) + 2, (60, 2)).tolist():
+            assert coded.range(first, last).tolist() == list(values)[first:last]
         assert len(values) < 1000 or sum(p.nbytes for p in coded.parts()) < 0.7 * 8 * len(values)
 
 
@@ -27,7 +29,8 @@ def test_shard_round_trip(tmp_path):
         writer.add(doc_id, np.array(ids, np.uint32))
     assert writer.close() == (5, 703)
     shard = Shard(str(tmp_path), "a.bin")
-    assert [(d, shard.ids(*shard.bounds(i)).tolist()) for i, d in enumerate(shard.doc_ids())] == given
+    assert [(d, shard.ids(*shard.bounds(i)).tolist()) for i, d in enumerate(shard.doc_ids(0, 5))] == given
+    assert [shard.doc_ids(i, j) for i, j in ((1, 3), (3, 5), (0, 1))] == [[None, -3], [5, 5], [None]]
     (tmp_path / "cut.bin").write_bytes((tmp_path / "a.bin").read_bytes()[:-9])
     with pytest.raises(ValueError):
         Shard(str(tmp_path), "cut.bin")
