@@ -253,6 +253,19 @@ def mart_affected(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).mart_affected()
 
 
+def update_mart_affected(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """What the last night's extraction removes from and adds to the affected-persons table, applied to it.
+
+    The nights before it are loaded first, as the stored state that the last one meets.
+    """
+    store = store or TableStore.for_run(spark)
+    latest = [_wh(spark, source_dir).raw(c).agg(F.max("extraido_en").alias("t")) for c in ("peticions", "avances", "personaafectadas")]
+    night = reduce(DataFrame.union, latest).agg(F.to_date(F.max("t"))).first()[0]
+    start = F.lit(night).cast("date").cast("timestamp_ntz")
+    Warehouse(spark, source_dir, store, copies=F.col("extraido_en") < start).mart_affected()
+    return Warehouse(spark, source_dir, store, copies=F.col("extraido_en") >= start).update_mart_affected()
+
+
 def mart_interventions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The prison-population interventions table, rebuilt in full."""
     return _wh(spark, source_dir).mart_interventions()

@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.functions.ids import normalize_id
@@ -25,6 +25,7 @@ from docmart.operators.lookup import SizeBound
 from docmart.operators.merge import fold_copies, latest_copy, upsert_by_key, upsert_if_changed
 from docmart.plans import enrichment, marts
 from docmart.plans.enrichment import Lookups
+from docmart.plans.mart_changes import MartSources, update_mart_affected
 from docmart.plans.staging import FLATTEN, derive_columns
 from docmart.session import checkpoint_dir
 from docmart.sources.files import read_collection
@@ -57,7 +58,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None,
                  load: LoadParams = LoadParams(), interventions: InterventionsParams = InterventionsParams(),
-                 benefits: BenefitsParams = BenefitsParams(), derive: dict | None = None):
+                 benefits: BenefitsParams = BenefitsParams(), derive: dict | None = None, copies: Column | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.store = store or TableStore.for_run(spark)
@@ -66,6 +67,8 @@ class Warehouse:
         self.benefits_params = benefits
         # Optional per-collection derive functions: DataFrame -> {column: Column}, applied after flattening.
         self.derive = dict(derive or {})
+        # Optional condition on the staged copies to load, such as those of one night.
+        self.copies = copies
         self._memo: dict[str, DataFrame] = {}
         self.rows_staged: dict[str, int] = {}
         self._staged_span: dict[str, tuple] = {}
@@ -73,7 +76,8 @@ class Warehouse:
 
     # -- inputs ---------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
-        return read_collection(self.spark, self.source_dir, name)
+        df = read_collection(self.spark, self.source_dir, name)
+        return df if self.copies is None or name not in FACT_COLLECTIONS else df.where(self.copies)
 
     def lookup_table(self, name: str) -> DataFrame:
         """A lookup collection with its id columns normalised."""
@@ -220,6 +224,16 @@ class Warehouse:
             return self.store.publish("DA_AfectadaEdadGenero", df)
         return self._once("DA_AfectadaEdadGenero", build)
 
+    def update_mart_affected(self) -> DataFrame:
+        """Load this export into a store that has the mart, and change only the mart's rows that it affects.
+
+        Returns the rows that the mart held a different number of times before (``antes``) and after (``despues``).
+        """
+        names = "solicitudes_enriquecidas", "afectada_vinculada", TABLES["avances"].table, "metadatos"
+        stored, before = self.store.read("DA_AfectadaEdadGenero"), MartSources(*map(self.store.read, names))
+        after = MartSources(self.enriched(), self.linked_affected(), self.current("avances"), self.attributes("avances"))
+        return update_mart_affected(stored, before, after, self.lookups, self.store, "DA_AfectadaEdadGenero")
+
     def mart_interventions(self) -> DataFrame:
         def build():
             df = marts.mart_interventions(self.enriched(), self.current("avances"), self.attributes("avances"),
