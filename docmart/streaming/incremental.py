@@ -1,7 +1,9 @@
 """Loading staged copies into a table batch by batch with Structured Streaming.
 
-The stream reads staged files (``maxFilesPerTrigger`` at a time) and commits
-each micro-batch with ``foreachBatch``:
+The stream reads staged files and commits each micro-batch with
+``foreachBatch``. A batch may have to look at all that was loaded before it, so
+batches are sized by bytes and grow with the folder: however many files wait,
+about ``BACKLOG_BATCHES`` batches drain them. A batch does this:
 
 1. the batch's flattened copies are appended to a copy log under
    ``log/batch=<id>`` (skipped when that batch was already logged, so a
@@ -34,21 +36,25 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmart.operators.merge import fold_copies, latest_copy, upsert_by_key, upsert_if_changed
+from docmart.operators.merge import Keep, fold_copies, latest_copy, upsert_by_key, upsert_if_changed
 from docmart.sources.store import TableStore
 from docmart.specs import TableSpec
 
 
-def merge_rule(spec: TableSpec) -> Callable[[DataFrame], DataFrame]:
+def merge_rule(spec: TableSpec, keep: Keep) -> Callable[[DataFrame], DataFrame]:
     """The table's merge of all copies of some keys: guarded fold, or latest copy wins."""
     if spec.version_col:
-        return lambda copies: fold_copies(copies, spec.key, spec.order_col, spec.version_col, spec.columns)
+        return lambda copies: fold_copies(copies, spec.key, spec.order_col, spec.version_col, spec.columns, keep=keep)
     return lambda copies: latest_copy(copies, spec.key, spec.order_col, spec.columns)
 
 
 #: Batches whose changes may wait before the table is written as a whole.
 COMPACT_AFTER = 20
 
+#: Bytes of files that a batch takes at least, and how many batches a folder of any size makes.
+MIN_BATCH_BYTES = 512 << 20
+BACKLOG_BATCHES = 4
+
 
 class CopyLogMerge:
     """The ``foreachBatch`` function: log the batch, recompute touched keys, write their rows.
@@ -60,7 +66,8 @@ class CopyLogMerge:
         self.store = store
         self.spec = spec
         self.log_schema = log_schema
-        self.merge = merge_rule(spec)
+        self.keep = lambda versions: store.publish(f"_scratch/{spec.table}_versions", versions)
+        self.merge = merge_rule(spec, self.keep)
         self.batches: list[int] = []
         self.in_order_batches: list[int] = []
         self._known: dict[str, dict[int, str]] = {}
@@ -143,7 +150,7 @@ class CopyLogMerge:
     def _merge_onto(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         spec = self.spec
         if spec.version_col:
-            return upsert_if_changed(stored, batch, spec.key, spec.version_col, spec.order_col)
+            return upsert_if_changed(stored, batch, spec.key, spec.version_col, spec.order_col, keep=self.keep)
         return upsert_by_key(stored, batch, spec.key, order=spec.order_col)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -167,20 +174,26 @@ class CopyLogMerge:
 
 def stream_load(spark: SparkSession, source: str, raw_schema: T.StructType,
                 flatten: Callable[[DataFrame], DataFrame], spec: TableSpec, store: TableStore,
-                checkpoint: str, max_files_per_trigger: int = 1, file_glob: str = "*.parquet",
+                checkpoint: str, max_files_per_trigger: int | None = None, file_glob: str = "*.parquet",
                 after_batch: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Drain the staged files of ``source`` into ``spec``'s table and return its final state.
 
     ``source`` is a single Parquet file, or a folder in which files match ``file_glob``.
     Runs with ``trigger(availableNow=True)``: every file present when the query starts is processed, in
     batches, and the query stops. Running it again with the same ``checkpoint`` resumes after the last
-    committed batch. ``after_batch`` is called with the table as it stands after each batch.
+    committed batch. A batch takes ``max_files_per_trigger`` files where that is given, else files of a share of the
+    folder's bytes. ``after_batch`` is called with the table as it stands after each batch.
     """
     path, fs = store._fs(source)
+    if max_files_per_trigger:
+        limit = "maxFilesPerTrigger", max_files_per_trigger
+    else:
+        waiting = fs.getContentSummary(path).getLength() if fs.exists(path) else 0
+        limit = "maxBytesPerTrigger", max(MIN_BATCH_BYTES, -(-waiting // BACKLOG_BATCHES))
     if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
         # A stream reads folders, so a single file is picked out of its own.
         source, file_glob = source.rstrip("/").rsplit("/", 1)
-    stream = (spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(raw_schema).option(*limit)
               .option("pathGlobFilter", file_glob).parquet(source))
     flat = flatten(stream)
     sink = CopyLogMerge(store, spec, flat.schema)

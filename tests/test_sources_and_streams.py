@@ -182,6 +182,18 @@ def test_stream_stopped_after_one_batch_resumes_without_loss(spark, small_dir):
     assert {r["_id"]: tuple(r) for r in out.collect()} == batch
 
 
+@pytest.mark.parametrize(("files_a_batch", "batches"), [(None, 1), (4, 3)])
+def test_many_waiting_files_are_drained_in_few_batches(spark, small_dir, files_a_batch, batches):
+    folder, store, spec = _fresh() + "/export", TableStore(spark, _fresh()), TABLES["peticions"]
+    read_collection(spark, small_dir, "peticions").repartition(12).write.parquet(folder)
+    seen = []
+    out = stream_load(spark, folder, RAW_SCHEMAS["peticions"], flatten_requests, spec, store, store.table_dir("_checkpoint"),
+                      files_a_batch, after_batch=lambda table: seen.append(table.count()))
+    assert len(seen) == batches and seen == sorted(seen)
+    want = {r["_id"]: tuple(r) for r in queries.load_requests(spark, small_dir).collect()}
+    assert {r["_id"]: tuple(r) for r in out.collect()} == want
+
+
 def test_in_order_batches_merge_onto_the_table_without_reading_the_log(spark, small_dir):
     nights = list(reversed(_split_by_night(spark, small_dir)))
     assert len(nights) >= 2
