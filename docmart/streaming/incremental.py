@@ -134,8 +134,10 @@ class CopyLogMerge:
         parts = [spark.read.parquet(path).withColumn("_batch", F.lit(b)) for b, path in sorted(later.items())]
         changes = reduce(DataFrame.unionByName, parts)
         rest = [c for c in changes.columns if c not in (spec.key, "_batch")]
-        newest = (changes.groupBy(spec.key).agg(F.max_by(F.struct(*rest), "_batch").alias("_r"))
-                  .select(spec.key, *(F.col("_r")[c].alias(c) for c in rest)))
+        # One batch's changes hold each key once.
+        newest = changes.drop("_batch") if len(parts) == 1 else (
+            changes.groupBy(spec.key).agg(F.max_by(F.struct(*rest), "_batch").alias("_r"))
+            .select(spec.key, *(F.col("_r")[c].alias(c) for c in rest)))
         if table is None:
             return newest
         return table.join(newest.select(spec.key), spec.key, "left_anti").unionByName(newest)
