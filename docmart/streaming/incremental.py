@@ -161,7 +161,9 @@ class CopyLogMerge:
         if batch_id not in self._written("changes"):
             touched = logged.select(key).distinct()
             stored = self.state()
-            if stored is not None and self._in_order(batch_id):
+            if self._written("copies").keys() == {batch_id}:
+                fresh = self.merge(logged)
+            elif stored is not None and self._in_order(batch_id):
                 # The stored rows hold all that came before, so the log needn't be read.
                 fresh = self._merge_onto(stored.join(touched, key, "left_semi"), logged)
                 self.in_order_batches.append(batch_id)
