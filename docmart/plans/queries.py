@@ -256,9 +256,10 @@ def mart_affected(spark: SparkSession, source_dir: str) -> DataFrame:
 def update_mart_affected(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """What the last night's extraction removes from and adds to the affected-persons table, applied to it.
 
-    The nights before it are loaded first, as the stored state that the last one meets.
+    The nights before it are loaded first, as the stored state that the last one meets. All tables are thus written twice,
+    so they are packed more tightly than usual.
     """
-    store = store or TableStore.for_run(spark)
+    store = store or TableStore.for_run(spark, compression="zstd")
     latest = [_wh(spark, source_dir).raw(c).agg(F.max("extraido_en").alias("t")) for c in ("peticions", "avances", "personaafectadas")]
     night = reduce(DataFrame.union, latest).agg(F.to_date(F.max("t"))).first()[0]
     start = F.lit(night).cast("date").cast("timestamp_ntz")

@@ -44,6 +44,17 @@ def test_store_publishes_versions_and_keeps_the_last_complete(spark):
     assert TableStore(spark, store.root).read("t").count() == 5
 
 
+def test_store_packs_tables_as_told(spark):
+    texts = spark.range(20_000).selectExpr("sha2(CAST(id % 5000 AS STRING), 256) AS texto", "id").coalesce(1)
+    size = {}
+    for codec in ("snappy", "zstd"):
+        store = TableStore(spark, _fresh(), codec)
+        assert store.publish("t", texts).count() == 20_000
+        folder = store.current_path("t")
+        size[codec] = sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.endswith(f".{codec}.parquet"))
+    assert 0 < size["zstd"] < size["snappy"]
+
+
 def test_stage_files_are_bounded_and_replace_the_previous_stage(spark, small_dir):
     store = TableStore(spark, _fresh())
     raw = read_collection(spark, small_dir, "avances")
